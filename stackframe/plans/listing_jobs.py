@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackframe.functions import listing_columns as lc
+from stackframe.functions.normal import inverse_normal_cdf_sql
+from stackframe.operators import encoders, joins
 from stackframe.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED, assign_folds, sample_by_key
 from stackframe.operators.history import add_prior_count, add_trailing_label_mean
 from stackframe.operators.target_stats import (
@@ -17,6 +19,7 @@ from stackframe.operators.target_stats import (
 )
 from stackframe.session import table_path
 from stackframe.sources.listings import CURRENT_LISTINGS_CTE, load_current_listings
+from stackframe.sources.side_tables import read_image_times
 
 
 def listings_with_folds(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
@@ -338,3 +341,145 @@ SELECT m.listing_id, m.split, m.fold, m.price_per_room,
   pool.l / pool.n AS manager_l_frac, pool.md / pool.n AS manager_m_frac, pool.h / pool.n AS manager_h_frac,
   2 * (pool.h / pool.n) + pool.md / pool.n AS manager_quality, prior.ct AS manager_past_listing_ct
 FROM m JOIN pool USING (listing_id) JOIN prior USING (listing_id)"""
+
+
+# ---------------------------------------------------------------------------
+# Encoders and enrichment joins
+# ---------------------------------------------------------------------------
+
+CATEGORY_COLUMNS = ["manager_id", "building_id", "display_address", "street_address"]
+RANK_GAUSS_COLUMNS = ["price", "bedrooms", "bathrooms", "latitude", "longitude"]
+
+# Ten amenity tokens counted by the fixed tag list, in output order.
+FIXED_TAGS = ["no_fee", "furnished", "laundry_in_building", "laundry_in_unit", "hardwood_floors",
+              "dogs_allowed", "exclusive", "simplex", "doorman", "reduced_fee"]
+
+
+def rare_category_codes(spark: SparkSession, data_dir: str, min_obs: int = 10) -> DataFrame:
+    """Frequency codes of the four category columns; values under ``min_obs`` share code 0."""
+    cur = current(spark, data_dir, CATEGORY_COLUMNS)
+    out = encoders.encode_rare_codes(cur, "listing_id", CATEGORY_COLUMNS, min_obs)
+    return out.select("listing_id", *[F.col(f"{c}_code").cast("int") for c in CATEGORY_COLUMNS])
+
+
+def sorted_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes 0..n-1 of manager and building ids in sorted value order."""
+    cur = current(spark, data_dir, ["manager_id", "building_id"])
+    out = encoders.encode_sorted_codes(cur, "listing_id", {"manager_id": "manager_code",
+                                                           "building_id": "building_code"})
+    return out.select("listing_id", "manager_code", "building_code")
+
+
+def one_hot_rare(spark: SparkSession, data_dir: str, min_obs: int = 10) -> DataFrame:
+    """Long one-hot rows of frequent category values."""
+    cur = current(spark, data_dir, CATEGORY_COLUMNS)
+    return encoders.one_hot_rare(cur, "listing_id", CATEGORY_COLUMNS, min_obs)
+
+
+def rank_gauss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric columns mapped to a normal shape through their empirical distribution."""
+    cur = current(spark, data_dir, RANK_GAUSS_COLUMNS)
+    out = encoders.rank_gauss(cur, "listing_id", RANK_GAUSS_COLUMNS)
+    return out.select("listing_id", *[f"{c}_rg" for c in RANK_GAUSS_COLUMNS])
+
+
+def category_counts(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
+    """Capped frequency of each category value over all current listings."""
+    cur = current(spark, data_dir, CATEGORY_COLUMNS)
+    out = encoders.count_encode(cur, "listing_id", CATEGORY_COLUMNS, cap)
+    return out.select("listing_id", *[f"{c}_ct" for c in CATEGORY_COLUMNS])
+
+
+def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = current(spark, data_dir, ["features"])
+    return cur.select("listing_id", "split", lc.tag_tokens(F.col("features")).alias("tokens"))
+
+
+def tag_vocabulary_counts(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
+    """Counts of the ``n`` most frequent train-row tokens per listing (long form)."""
+    tok = _tokens(spark, data_dir)
+    vocab = encoders.top_tokens(tok.filter(F.col("split") == "train"), "tokens", n)
+    return encoders.token_counts(tok, "listing_id", "tokens", vocab)
+
+
+def fixed_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of ten chosen amenity tokens per listing."""
+    tok = _tokens(spark, data_dir)
+    cols = encoders.fixed_token_columns(F.col("tokens"), FIXED_TAGS)
+    return tok.select("listing_id", *[c.alias(n) for n, c in cols.items()])
+
+
+def shared_photo_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag listings with a photo link that appears more than once among current listings."""
+    cur = current(spark, data_dir, ["photos"])
+    return joins.add_shared_photo_flag(cur).select("listing_id", "has_dupe_photo")
+
+
+def image_timestamp_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's photo-folder time (smallest when several), null when absent."""
+    cur = current(spark, data_dir, [])
+    times = read_image_times(spark, table_path(data_dir, "image_times")).distinct()
+    out = joins.add_side_value(cur, times, "listing_id", "time_stamp", "image_timestamp")
+    return out.select("listing_id", "image_timestamp")
+
+
+def _code_sql(col: str, min_obs: int = 10) -> str:
+    return f"""(SELECT v.c FROM (SELECT {col} AS val,
+      row_number() OVER (ORDER BY count(*) DESC, {col}) AS c
+      FROM cur WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) >= {min_obs}) v WHERE v.val = x.{col})"""
+
+
+RARE_CATEGORY_CODES_SQL = "WITH " + CURRENT_LISTINGS_CTE + "\nSELECT listing_id, " + ", ".join(
+    f"CAST(coalesce({_code_sql(c)}, 0) AS INTEGER) AS {c}_code" for c in CATEGORY_COLUMNS) + "\nFROM cur x"
+
+SORTED_CATEGORY_CODES_SQL = "WITH " + CURRENT_LISTINGS_CTE + """,
+mv AS (SELECT manager_id AS v, CAST(row_number() OVER (ORDER BY manager_id) - 1 AS INTEGER) AS code
+       FROM (SELECT DISTINCT manager_id FROM cur WHERE manager_id IS NOT NULL)),
+bv AS (SELECT building_id AS v, CAST(row_number() OVER (ORDER BY building_id) - 1 AS INTEGER) AS code
+       FROM (SELECT DISTINCT building_id FROM cur WHERE building_id IS NOT NULL))
+SELECT listing_id, mv.code AS manager_code, bv.code AS building_code
+FROM cur LEFT JOIN mv ON cur.manager_id = mv.v LEFT JOIN bv ON cur.building_id = bv.v"""
+
+ONE_HOT_RARE_SQL = "WITH " + CURRENT_LISTINGS_CTE + ",\nlong AS (" + "\n  UNION ALL ".join(
+    f"SELECT listing_id, '{c}' AS col, {c} AS val FROM cur" for c in CATEGORY_COLUMNS) + """),
+voc AS (SELECT col, val, CAST(row_number() OVER (PARTITION BY col ORDER BY count(*) DESC, val) - 1 AS INTEGER) AS slot
+        FROM long WHERE val IS NOT NULL GROUP BY col, val HAVING count(*) >= 10)
+SELECT listing_id, long.col AS "column", slot, 1.0 AS "value" FROM long JOIN voc USING (col, val)"""
+
+CATEGORY_COUNTS_SQL = "WITH " + CURRENT_LISTINGS_CTE + "\nSELECT listing_id, " + ", ".join(
+    f"CASE WHEN x.{c} IS NULL THEN NULL ELSE least((SELECT count(*) FROM cur y WHERE y.{c} = x.{c}), 10) END"
+    f" AS {c}_ct" for c in CATEGORY_COLUMNS) + "\nFROM cur x"
+
+RANK_GAUSS_SQL = "WITH " + CURRENT_LISTINGS_CTE + ",\necdf AS (SELECT listing_id, " + ", ".join(
+    f"CASE WHEN x.{c} IS NULL THEN NULL ELSE 0.998 * (SELECT count(*) FROM cur y WHERE y.{c} <= x.{c}) / "
+    f"(SELECT count({c}) FROM cur) + 0.001 END AS p_{c}" for c in RANK_GAUSS_COLUMNS) + " FROM cur x)\n" + \
+    "SELECT listing_id, " + ", ".join(
+        f"{inverse_normal_cdf_sql(f'p_{c}')} AS {c}_rg" for c in RANK_GAUSS_COLUMNS) + "\nFROM ecdf"
+
+_TOKENS_CTE = CURRENT_LISTINGS_CTE + """,
+tok AS (
+  SELECT listing_id, split, regexp_extract_all(lower(array_to_string(
+      list_transform(features, lambda t: regexp_replace(trim(coalesce(t, ''), ' '), '\\s+', '_', 'g')), ' ')),
+    '[\\p{L}\\p{Nd}_]{2,}') AS tokens
+  FROM cur
+),
+occ AS (SELECT listing_id, split, unnest(tokens) AS token FROM tok)"""
+
+TAG_VOCABULARY_COUNTS_SQL = "WITH " + _TOKENS_CTE + """,
+voc AS (SELECT token FROM occ WHERE split = 'train' GROUP BY token ORDER BY count(*) DESC, token LIMIT 200)
+SELECT listing_id, 'tag_' || token AS name, count(*) AS count
+FROM occ WHERE token IN (SELECT token FROM voc) GROUP BY listing_id, token"""
+
+FIXED_TAG_COUNTS_SQL = "WITH " + _TOKENS_CTE + "\nSELECT listing_id, " + ", ".join(
+    f"CAST(len(list_filter(tokens, lambda t: t = '{t}')) AS INTEGER) AS tag_{t}" for t in FIXED_TAGS) + "\nFROM tok"
+
+SHARED_PHOTO_FLAG_SQL = "WITH " + CURRENT_LISTINGS_CTE + """,
+ph AS (SELECT listing_id, unnest(photos) AS photo FROM cur),
+dup AS (SELECT photo FROM ph GROUP BY photo HAVING count(*) > 1)
+SELECT listing_id, CASE WHEN listing_id IN (SELECT listing_id FROM ph WHERE photo IN (SELECT photo FROM dup))
+  THEN 1 ELSE 0 END AS has_dupe_photo
+FROM cur"""
+
+IMAGE_TIMESTAMP_JOIN_SQL = "WITH " + CURRENT_LISTINGS_CTE + """
+SELECT listing_id, (SELECT min(time_stamp) FROM image_times t WHERE t.listing_id = cur.listing_id) AS image_timestamp
+FROM cur"""

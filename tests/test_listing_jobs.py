@@ -34,3 +34,22 @@ CASES = [
 def test_matches_reference_sql(spark, sf_small, name, sql, key):
     df = getattr(lj, name)(spark, sf_small)
     assert assert_same(df, sql, sf_small, key) > 0
+
+
+ENCODER_CASES = [
+    ("rare_category_codes", lj.RARE_CATEGORY_CODES_SQL, ["listing_id"]),
+    ("sorted_category_codes", lj.SORTED_CATEGORY_CODES_SQL, ["listing_id"]),
+    ("one_hot_rare", lj.ONE_HOT_RARE_SQL, ["listing_id", "column"]),
+    ("category_counts", lj.CATEGORY_COUNTS_SQL, ["listing_id"]),
+    ("rank_gauss", lj.RANK_GAUSS_SQL, ["listing_id"]),
+    ("tag_vocabulary_counts", lj.TAG_VOCABULARY_COUNTS_SQL, ["listing_id", "name"]),
+    ("fixed_tag_counts", lj.FIXED_TAG_COUNTS_SQL, ["listing_id"]),
+    ("shared_photo_flag", lj.SHARED_PHOTO_FLAG_SQL, ["listing_id"]),
+    ("image_timestamp_join", lj.IMAGE_TIMESTAMP_JOIN_SQL, ["listing_id"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", ENCODER_CASES, ids=[c[0] for c in ENCODER_CASES])
+def test_encoders_match_reference_sql(spark, sf_small, name, sql, key):
+    df = getattr(lj, name)(spark, sf_small)
+    assert assert_same(df, sql, sf_small, key) > 0
