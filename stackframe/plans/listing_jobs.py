@@ -152,15 +152,21 @@ def manager_past_quality(spark: SparkSession, data_dir: str, lookback: int = 70)
     return add_trailing_label_mean(rows, DEFAULT_FOLDS, lookback).select("listing_id", "manager_past_quality")
 
 
-def manager_quality_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each listing: its manager's out-of-fold class fractions and quality, beside its
-    price per room and the manager's prior listing count."""
+def manager_quality_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, split, label and fold of each listing with its price per room, its manager's
+    out-of-fold class fractions and quality, and the manager's prior listing count."""
     rows = listings_with_folds(spark, data_dir, _PRICE_INPUTS).withColumn(
         "price_per_room", lc.room_price_columns()["price_per_room"])
     rows = add_out_of_fold_stats(rows, "manager_id", "manager", [class_counts()], DEFAULT_FOLDS)
     rows = add_prior_count(rows)
-    return rows.select("listing_id", "split", "fold", "price_per_room", "manager_l_frac", "manager_m_frac",
-                       "manager_h_frac", "manager_quality", "manager_past_listing_ct")
+    return rows.select("listing_id", "split", "label", "fold", "price_per_room", "manager_l_frac",
+                       "manager_m_frac", "manager_h_frac", "manager_quality", "manager_past_listing_ct")
+
+
+def manager_quality_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listing: its manager's out-of-fold class fractions and quality, beside its
+    price per room and the manager's prior listing count."""
+    return manager_quality_block(spark, data_dir).drop("label")
 
 
 # ---------------------------------------------------------------------------
@@ -324,7 +330,7 @@ SELECT m.listing_id, avg(c.label) AS manager_past_quality
 FROM m LEFT JOIN cands c ON c.listing_id = m.listing_id AND c.k <= 70
 GROUP BY m.listing_id"""
 
-MANAGER_QUALITY_ENTRY_SQL = "WITH " + _MEASURES_CTE + """,
+MANAGER_QUALITY_BLOCK_CTE = "WITH " + _MEASURES_CTE + """,
 pool AS (
   SELECT a.listing_id,
     sum(CASE WHEN b.label = 0 THEN 1 END) AS l, sum(CASE WHEN b.label = 1 THEN 1 END) AS md,
@@ -336,11 +342,18 @@ prior AS (
   SELECT a.listing_id, count(b.listing_id) AS ct
   FROM m a LEFT JOIN m b ON a.manager_id = b.manager_id AND b.listing_id < a.listing_id
   GROUP BY a.listing_id
-)
-SELECT m.listing_id, m.split, m.fold, m.price_per_room,
-  pool.l / pool.n AS manager_l_frac, pool.md / pool.n AS manager_m_frac, pool.h / pool.n AS manager_h_frac,
-  2 * (pool.h / pool.n) + pool.md / pool.n AS manager_quality, prior.ct AS manager_past_listing_ct
-FROM m JOIN pool USING (listing_id) JOIN prior USING (listing_id)"""
+),
+block AS (
+  SELECT m.listing_id, m.split, m.label, m.fold, m.price_per_room,
+    pool.l / pool.n AS manager_l_frac, pool.md / pool.n AS manager_m_frac, pool.h / pool.n AS manager_h_frac,
+    2 * (pool.h / pool.n) + pool.md / pool.n AS manager_quality, prior.ct AS manager_past_listing_ct
+  FROM m JOIN pool USING (listing_id) JOIN prior USING (listing_id)
+)"""
+
+MANAGER_QUALITY_ENTRY_SQL = MANAGER_QUALITY_BLOCK_CTE + """
+SELECT listing_id, split, fold, price_per_room, manager_l_frac, manager_m_frac, manager_h_frac,
+  manager_quality, manager_past_listing_ct
+FROM block"""
 
 
 # ---------------------------------------------------------------------------
