@@ -6,18 +6,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackframe.functions import listing_columns as lc
 from stackframe.functions.normal import inverse_normal_cdf_sql
-from stackframe.operators import encoders, joins
+from stackframe.operators import clustering, encoders, joins
 from stackframe.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED, assign_folds, sample_by_key
 from stackframe.operators.history import add_prior_count, add_trailing_label_mean
 from stackframe.operators.target_stats import (
     add_out_of_fold_stats, class_counts, class_likelihood, class_means, class_ranges, class_stddevs,
 )
-from stackframe.session import table_path
+from stackframe.session import scratch_path, table_path
 from stackframe.sources.listings import CURRENT_LISTINGS_CTE, load_current_listings
 from stackframe.sources.side_tables import read_image_times
 
@@ -169,6 +170,27 @@ def manager_quality_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return manager_quality_block(spark, data_dir).drop("label")
 
 
+GEO_CLUSTER_SIZES = (8, 30, 100)
+
+
+def geo_cluster_models(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = GEO_CLUSTER_SIZES,
+                       seed: int = DEFAULT_SEED, path: str | None = None) -> dict[int, PipelineModel]:
+    """Fit (and save under ``path``) one location k-means per size on a seeded half of the
+    labelled listings; returns the reloaded models."""
+    base = path or scratch_path(spark, "geo-clusters")
+    rows = current(spark, data_dir, ["latitude", "longitude"])
+    return {k: clustering.geo_cluster_model(rows, f"{base}/k{k}", k, seed) for k in sizes}
+
+
+def geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest location-cluster id of every current listing for k = 8, 30 and 100."""
+    models = geo_cluster_models(spark, data_dir)
+    rows = current(spark, data_dir, ["latitude", "longitude"]).select("listing_id", "latitude", "longitude")
+    for k, model in models.items():
+        rows = clustering.add_clusters(rows, model, f"geo_cluster_{k}")
+    return rows.select("listing_id", *[f"geo_cluster_{k}" for k in models])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names). Written
 # the naive way -- self-joins over explicit pools -- so they check the Spark plans

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "stackframe", cores: str = "*", shuffle_partitions: int = 8,
@@ -35,7 +35,12 @@ def local_session(app_name: str = "stackframe", cores: str = "*", shuffle_partit
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only when none is set."""
+    """Return the session's checkpoint folder.
+
+    The folder named by ``spark.checkpoint.dir`` wins; ``fallback`` is used only when it
+    is unset, and without either the session's table folder (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) holds a ``_checkpoints`` folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -43,11 +48,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or fallback
     if target is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder for checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder for checkpoints")
+        target = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it,
+    so repeated use (model fits, rounds) neither recomputes nor carries the plan."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder for written tables."""
     base = ensure_checkpoint_dir(spark)
