@@ -518,3 +518,19 @@ FROM cur"""
 IMAGE_TIMESTAMP_JOIN_SQL = "WITH " + CURRENT_LISTINGS_CTE + """
 SELECT listing_id, (SELECT min(time_stamp) FROM image_times t WHERE t.listing_id = cur.listing_id) AS image_timestamp
 FROM cur"""
+
+
+STREAM_COLUMNS = ["listing_id", "split", "label", "price", "manager_id", "building_id"]
+
+
+def current_listings_stream(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Run the listings upsert stream over the feed until it is drained, then read the
+    current listings it maintains (columns that change between versions)."""
+    from stackframe.streaming.listings_stream import read_current_table, start_current_listings
+
+    table_dir = table_dir or scratch_path(spark, "current-listings")
+    start_current_listings(spark, data_dir, table_dir, file_glob="listings.parquet").awaitTermination()
+    return read_current_table(spark, table_dir).select(*STREAM_COLUMNS)
+
+
+CURRENT_LISTINGS_STREAM_SQL = "WITH " + CURRENT_LISTINGS_CTE + "\nSELECT " + ", ".join(STREAM_COLUMNS) + " FROM cur"

@@ -341,3 +341,15 @@ SELECT cur.listing_id,
        THEN 1 ELSE 0 END AS null_img_feats,
   roll.avg_img_y, roll.has_floorplan
 FROM cur LEFT JOIN roll ON cur.listing_id = roll.listing_id"""
+
+
+STREAM_COLUMNS = ["listing_id", "file_name", "hw_ratio", "img_y", "histogram_skew", "sharpness_90pct"]
+
+
+def photo_measures_stream(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Measure the scan as a stream until it is drained, then read the stored measures."""
+    from stackframe.streaming.photo_stream import read_measures, start_photo_measures
+
+    table_dir = table_dir or scratch_path(spark, "photo-measures-stream")
+    start_photo_measures(spark, data_dir, table_dir, file_glob="photo_scan.parquet").awaitTermination()
+    return read_measures(spark, table_dir).select(*STREAM_COLUMNS)
