@@ -3,10 +3,19 @@
 Fits run on executors (MLlib's k-means||); only the centroids reach the driver.
 Models are saved and assignments always come from the reloaded model, so every job
 that labels rows later uses exactly the same centroids.
+
+Stopping rule: a fit stops when the centres' total squared move in one iteration is at
+most ``1e-4`` times the mean per-feature variance of the fitted points (the usual
+relative tolerance of k-means), or after 300 iterations. MLlib tests each centre
+against an absolute distance, so the tolerance is measured first (one aggregate) and
+split evenly over the k centres, which makes MLlib's test at least as strict.
 """
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -14,16 +23,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackframe.operators.folds import sample_by_key
+from stackframe.session import cut_lineage
+
+RELATIVE_TOL = 1e-4
+MAX_ITER = 300
+
+
+def mean_variance(rows: DataFrame, inputs: list[str], standardise: bool) -> float:
+    """Mean population variance of the fitted features (1 after standardising)."""
+    if standardise:
+        return 1.0
+    row = rows.agg(*[F.var_pop(c).alias(c) for c in inputs]).first()
+    values = [row[c] for c in inputs if row[c] is not None]
+    return sum(values) / len(values) if values else 0.0
 
 
-def kmeans_pipeline(inputs: list[str], k: int, seed: int, standardise: bool, prediction: str) -> Pipeline:
+def kmeans_pipeline(inputs: list[str], k: int, seed: int, standardise: bool, prediction: str,
+                    variance: float = 1.0) -> Pipeline:
     stages = [VectorAssembler(inputCols=inputs, outputCol="_xyz", handleInvalid="keep")]
     features = "_xyz"
     if standardise:
         stages.append(StandardScaler(inputCol="_xyz", outputCol="_zs", withMean=True, withStd=True))
         features = "_zs"
+    # Per-centre distance whose square, summed over k centres, is the relative tolerance.
+    tol = math.sqrt(RELATIVE_TOL * variance / k) if variance > 0 else 1e-12
     stages.append(KMeans(featuresCol=features, predictionCol=prediction, k=k, seed=seed,
-                         maxIter=100, tol=1e-9, initMode="k-means||"))
+                         maxIter=MAX_ITER, tol=tol, initMode="k-means||"))
     return Pipeline(stages=stages)
 
 
@@ -40,13 +65,30 @@ def colour_cluster_model(photos: DataFrame, path: str, k: int = 10, seed: int =
     return fit_and_save(pipe, fit_rows, path)
 
 
-def geo_cluster_model(listings: DataFrame, path: str, k: int, seed: int, fraction: float = 0.5) -> PipelineModel:
-    """K-means on raw (longitude, latitude) of a seeded half of the labelled listings."""
+GEO_INPUTS = ["longitude", "latitude"]
+
+
+def geo_cluster_models(listings: DataFrame, base_path: str, sizes: tuple[int, ...], seed: int,
+                       fraction: float = 0.5) -> dict[int, PipelineModel]:
+    """K-means on raw (longitude, latitude) of a seeded half of the labelled listings,
+    one model per size, saved under ``<base_path>/k<size>``.
+
+    The sample is written once to the checkpoint folder (every fit iterates over it),
+    and the fits are submitted together so their small iteration jobs share the
+    cluster instead of queueing one model behind another.
+    """
     train = listings.filter((F.col("split") == "train") & F.col("latitude").isNotNull()
                             & F.col("longitude").isNotNull())
-    sample = sample_by_key(train, fraction, seed)
-    pipe = kmeans_pipeline(["longitude", "latitude"], k, seed, False, f"geo_cluster_{k}")
-    return fit_and_save(pipe, sample, path)
+    sample = cut_lineage(sample_by_key(train, fraction, seed).select(*GEO_INPUTS))
+    variance = mean_variance(sample, GEO_INPUTS, standardise=False)
+
+    def fit(k: int) -> PipelineModel:
+        pipe = kmeans_pipeline(GEO_INPUTS, k, seed, False, f"geo_cluster_{k}", variance)
+        return fit_and_save(pipe, sample, f"{base_path}/k{k}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(sizes))) as pool:
+        fitted = list(pool.map(fit, sizes))
+    return dict(zip(sizes, fitted))
 
 
 def add_clusters(rows: DataFrame, model: PipelineModel, prediction: str) -> DataFrame:

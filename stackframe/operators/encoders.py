@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackframe.functions.normal import inverse_normal_cdf
-from stackframe.operators.running import DEFAULT_BUCKETS, bucket_of, running_totals, sorted_index
+from stackframe.operators.running import DEFAULT_BUCKETS, running_totals, sorted_index
 
 
 def to_long(df: DataFrame, key: str, columns: list[str], value_type: str = "string") -> DataFrame:
@@ -24,9 +24,16 @@ def to_long(df: DataFrame, key: str, columns: list[str], value_type: str = "stri
 
 
 def to_wide(long: DataFrame, key: str, value: str, columns: list[str], names: dict[str, str]) -> DataFrame:
-    """Back from long to one row per key: column ``names[c]`` holds ``value`` of column ``c``."""
-    return long.groupBy(key).agg(*[F.max(F.when(F.col("column") == c, F.col(value))).alias(names[c])
-                                   for c in columns])
+    """Back from long to one row per key: column ``names[c]`` holds ``value`` of column ``c``.
+
+    One shuffle by key gathers each key's ``column -> value`` pairs into a map, and each
+    output column is a lookup in it. (A conditional aggregate per column would test
+    every column name on every row, and a pivot would shuffle the long rows twice.)
+    A key whose values are all null still gets its row, with nulls.
+    """
+    pair = F.when(F.col(value).isNotNull(), F.struct(F.col("column"), F.col(value)))
+    gathered = long.groupBy(key).agg(F.map_from_entries(F.collect_list(pair)).alias("_values"))
+    return gathered.select(key, *[F.col("_values")[c].alias(names[c]) for c in columns])
 
 
 def value_counts(long: DataFrame) -> DataFrame:
@@ -103,36 +110,29 @@ def count_encode(df: DataFrame, key: str, columns: list[str], cap: int | None =
 
 
 def rank_gauss(df: DataFrame, key: str, columns: list[str], suffix: str = "_rg",
-               n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               n_buckets: int = DEFAULT_BUCKETS, accuracy: int = 1000) -> DataFrame:
     """Map each column through Phi^-1(0.998 F(x) + 0.001), F the empirical CDF.
 
     F(x) is the share of non-null values <= x (ties share the upper value). The
-    cumulative counts are exact running totals over per-column value ranges.
+    cumulative counts are exact running totals over per-column value ranges, whose
+    cut points (approximate quantiles of the distinct values) only balance the work.
     """
     long = to_long(df, key, columns, "double").withColumn(
         "value", F.when(~F.isnan("value"), F.col("value")))
     counts = value_counts(long)
-    cuts = {c: _cuts(counts, c, n_buckets) for c in columns}
-    bucket = F.lit(0)
-    for c in columns:
-        bucket = F.when(F.col("column") == c, bucket_of(F.col("value"), cuts[c])).otherwise(bucket)
-    keyed = counts.withColumn("_bucket", bucket)
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = F.percentile_approx("value", probs, accuracy) if probs else F.array().cast("array<double>")
+    # One row per mapped column (its cut points and total): bounded by the column count.
+    per_column = counts.groupBy(F.col("column").alias("_pc")).agg(cuts.alias("_cuts"), F.sum("n").alias("_total"))
+    keyed = counts.join(F.broadcast(per_column), counts["column"] == per_column["_pc"]).withColumn(
+        "_bucket", F.size(F.filter("_cuts", lambda b: b <= F.col("value")))).drop("_pc", "_cuts")
     cum = running_totals(keyed, ["column"], "_bucket", "value", {"_upto": F.col("n")}, through_peers=True)
-    col_totals = counts.groupBy(F.col("column").alias("_tc")).agg(F.sum("n").alias("_total"))
-    # One row per mapped column: bounded, safe to broadcast.
-    ecdf = cum.join(F.broadcast(col_totals), cum["column"] == col_totals["_tc"]).drop("_tc")
-    mapped = ecdf.select("column", "value",
-                         inverse_normal_cdf(0.998 * F.col("_upto") / F.col("_total") + 0.001).alias("_rg"))
-    out = _lookup(long, mapped.withColumnRenamed("_rg", "rg"), ["rg"])
+    mapped = cum.select("column", "value",
+                        inverse_normal_cdf(0.998 * F.col("_upto") / F.col("_total") + 0.001).alias("rg"))
+    out = _lookup(long, mapped, ["rg"])
     return to_wide(out, key, "rg", columns, {c: f"{c}{suffix}" for c in columns})
 
 
-def _cuts(counts: DataFrame, column: str, n_buckets: int) -> list[float]:
-    sub = counts.filter(F.col("column") == column)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    return sorted(set(float(x) for x in sub.approxQuantile("value", probs, 1e-3)))
-
-
 def top_tokens(tokens_df: DataFrame, tokens: str, n: int) -> list[str]:
     """The ``n`` most frequent tokens (ties by token ascending); a bounded list for the driver."""
     counted = tokens_df.select(F.explode(tokens).alias("token")).groupBy("token").count()

@@ -179,7 +179,7 @@ def geo_cluster_models(spark: SparkSession, data_dir: str, sizes: tuple[int, ...
     labelled listings; returns the reloaded models."""
     base = path or scratch_path(spark, "geo-clusters")
     rows = current(spark, data_dir, ["latitude", "longitude"])
-    return {k: clustering.geo_cluster_model(rows, f"{base}/k{k}", k, seed) for k in sizes}
+    return clustering.geo_cluster_models(rows, base, sizes, seed)
 
 
 def geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stackframe.functions.normal import inverse_normal_cdf_sql
 from stackframe.operators import clustering, encoders, joins, photos, pixels
 from stackframe.plans.listing_jobs import current
-from stackframe.session import scratch_path, table_path
+from stackframe.session import cut_lineage, scratch_path, table_path
 from stackframe.sources import images, shards
 from stackframe.sources.listings import CURRENT_LISTINGS_CTE
 from stackframe.sources.side_tables import photo_display_order as explode_order
@@ -248,7 +248,8 @@ def photo_feature_set_img1(spark: SparkSession, data_dir: str) -> DataFrame:
     values = IMG1_VALUES + ["null_img_feats", "cluster_uniqueness"]
     filled = with_seq.select("listing_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                                              for c in values])
-    normal = encoders.rank_gauss(filled, "listing_id", values, suffix="")
+    # The mapping reads the block twice (cut points, then values): materialise it once.
+    normal = encoders.rank_gauss(cut_lineage(filled), "listing_id", values, suffix="")
     tags = photos.cluster_tag_counts(seqs).groupBy("listing_id").agg(
         F.map_from_entries(F.collect_list(F.struct("name", F.col("count").cast("int")))).alias("cluster_tags"))
     return normal.join(tags, "listing_id", "left").select("listing_id", *values, "cluster_tags")

@@ -1,24 +1,38 @@
 """End-to-end feature sets: the tree-model set and the linear-model set.
 
-Each is one lazy plan over the current listings: row features first, then whole-table
-features (shared photos, location clusters, the photo-folder time, prior counts),
-out-of-fold entity statistics on the raw ids, then counts and codes (which pool rare
-ids, so they come last), and finally tag counts. Every feature block is keyed by
-``listing_id`` and joined back once; the wide result is one row per listing.
-
-* :func:`tree_features_f6a` -- numbers as they are (missing filled with 0 at the end),
-  manager and building class fractions, quality, per-class means, ranges and the
-  spread of the log price per room, the manager's history, capped counts and
-  frequency codes of the categories and location clusters, and the 200 most frequent
-  train tags as a ``tag_counts`` map.
-* :func:`linear_features_n6a` -- the same numbers plus class likelihoods, filled with 0
-  and mapped through rank-gauss; date parts, the price remainder and categories as
-  one-hot indicators (``one_hot`` map of ``<column>=<value>`` to 1); counts of ten
-  columns; tags of all listings as ``tag_counts``.
+Plan shape (the same for both sets):
+
+1. **Base rows** -- current listings with their fold and every per-row feature (list
+   sizes, tag flags, word count, date parts, address parts, room and price
+   arithmetic), written once to the checkpoint folder. Everything below reads this
+   table, so the feed is parsed and de-duplicated exactly once.
+2. **Location clusters** -- three k-means fits on the base rows; assigning a cluster is
+   a per-row projection, so it adds no shuffle.
+3. **Narrow blocks** -- each whole-table feature is computed from only the base
+   columns it needs and keyed by ``listing_id``: shared-photo flag, photo-folder time,
+   the manager's history, out-of-fold manager and building statistics, capped counts,
+   frequency codes and tag counts. No block carries the wide row, so each shuffle
+   moves a few columns, never the hundred-odd of the finished row.
+4. **One assembly** -- the base numbers left-joined with every block on
+   ``listing_id``. Blocks aggregated by ``listing_id`` arrive already partitioned on it,
+   so the assembly adds at most one exchange per block.
+
+* :func:`tree_features_f6a` -- numbers as they are (missing filled with 0), manager and
+  building class fractions, quality, per-class means, ranges and the spread of the log
+  price per room, the manager's history, capped counts and frequency codes of the
+  categories and location clusters, and the 200 most frequent train tags as a
+  ``tag_counts`` map.
+* :func:`linear_features_n6a` -- the same numbers plus class likelihoods and the spread
+  of the log price, filled with 0 and mapped through rank-gauss; date parts, the price
+  remainder, rooms and categories as one-hot indicators (``one_hot`` map of
+  ``<column>=<slot>`` to 1); counts of ten columns; tags of all listings as
+  ``tag_counts``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,124 +48,153 @@ from stackframe.plans import listing_jobs
 from stackframe.session import cut_lineage, scratch_path, table_path
 from stackframe.sources.side_tables import read_image_times
 
+KEY = "listing_id"
 RAW_NUMBERS = ["bathrooms", "bedrooms", "latitude", "longitude", "price"]
 CATEGORIES = ["manager_id", "building_id", "display_address", "street_address"]
 # Location clusters of the recipes: sizes of the three k-means fits.
 GEO_SIZES = (8, 30, 100)
+GEO_COLUMNS = [f"geo_cluster_{k}" for k in GEO_SIZES]
 TAG_VOCABULARY = 200
+# Count caps and the least frequency that earns a code or an indicator.
+COUNT_CAP = 10
+MIN_OBS = 10
+# Per-row measures whose per-class means the entity statistics carry.
+MEAN_MEASURES = ("bedrooms", "bathrooms", "rooms", "log_price", "log_price_per_room", "price_per_bed",
+                 "price_per_bath")
+HISTORY = ["manager_past_listing_ct", "manager_past_quality"]
+
+
+def _row_feature_columns() -> dict[str, Column]:
+    cols: dict[str, Column] = {}
+    for group in (lc.list_feature_columns(), lc.date_part_columns(), lc.address_columns(), lc.room_price_columns()):
+        cols.update(group)
+    return cols
 
 
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings with fold and per-row features, materialised once."""
     cols = ["price", "bedrooms", "bathrooms", "latitude", "longitude", "created", "description", "features",
             "photos", "display_address", "street_address", "manager_id", "building_id"]
-    rows = listing_jobs.listings_with_folds(spark, data_dir, cols)
-    row_cols: dict[str, Column] = {}
-    for group in (lc.list_feature_columns(), lc.date_part_columns(), lc.address_columns(), lc.room_price_columns()):
-        row_cols.update(group)
-    return rows.withColumns(row_cols)
+    rows = listing_jobs.listings_with_folds(spark, data_dir, cols).withColumns(_row_feature_columns())
+    return cut_lineage(rows.drop("description", "created"))
+
+
+def _with_geo_clusters(spark: SparkSession, base: DataFrame) -> DataFrame:
+    models = clustering.geo_cluster_models(base, scratch_path(spark, "recipe-geo"), GEO_SIZES,
+                                           listing_jobs.DEFAULT_SEED)
+    for k, model in models.items():
+        base = clustering.add_clusters(base, model, f"geo_cluster_{k}")
+    return base
+
 
+def _shared_photo_block(base: DataFrame) -> DataFrame:
+    return joins.add_shared_photo_flag(base.select(KEY, "photos")).select(KEY, "has_dupe_photo")
 
-def _entity_stats(manager: bool, measures: dict[str, Column], likelihood: bool) -> list:
+
+def _image_time_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One photo-folder time per listing (the smallest when the side table repeats a key)."""
+    times = read_image_times(spark, table_path(data_dir, "image_times"))
+    return times.groupBy(KEY).agg(F.min("time_stamp").alias("image_timestamp"))
+
+
+def _history_block(base: DataFrame) -> DataFrame:
+    rows = base.select(KEY, "manager_id", "fold", "label")
+    return add_trailing_label_mean(add_prior_count(rows), DEFAULT_FOLDS).select(KEY, *HISTORY)
+
+
+def _entity_stats(manager: bool, likelihood: bool) -> list:
+    measures = {m: F.col(m) for m in MEAN_MEASURES}
+    spreads = {"log_price_per_room": F.col("log_price_per_room")}
+    if likelihood:
+        spreads["log_price"] = F.col("log_price")
     stats = [class_counts(), class_means(measures),
              class_ranges({"price": F.col("price"), "price_per_room": F.col("price_per_room")}),
-             class_stddevs({"log_price_per_room": F.col("log_price_per_room")}
-                           | ({"log_price": F.col("log_price")} if likelihood else {}))]
+             class_stddevs(spreads)]
     if manager and likelihood:
         stats += [class_likelihood("log_price", F.col("log_price")),
                   class_likelihood("log_price_per_room", F.col("log_price_per_room"))]
     return stats
 
 
-def _whole_table(spark: SparkSession, data_dir: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Shared-photo flag, photo-folder time, location clusters and history features."""
-    rows = joins.add_shared_photo_flag(rows)
-    times = read_image_times(spark, table_path(data_dir, "image_times")).distinct()
-    rows = joins.add_side_value(rows, times, "listing_id", "time_stamp", "image_timestamp")
-    # Three k-means fits read these rows: materialise them once.
-    rows = cut_lineage(rows)
-    base = scratch_path(spark, "recipe-geo")
-    for k in GEO_SIZES:
-        model = clustering.geo_cluster_model(rows, f"{base}/k{k}", k, listing_jobs.DEFAULT_SEED)
-        rows = clustering.add_clusters(rows, model, f"geo_cluster_{k}")
-    rows = add_trailing_label_mean(add_prior_count(rows), DEFAULT_FOLDS)
-    names = ["has_dupe_photo", "image_timestamp", *[f"geo_cluster_{k}" for k in GEO_SIZES],
-             "manager_past_listing_ct", "manager_past_quality"]
-    return rows, names
-
-
-def _label_stats(rows: DataFrame, likelihood: bool) -> tuple[DataFrame, list[str]]:
-    measures = {m: F.col(m) for m in ("bedrooms", "bathrooms", "rooms", "log_price", "log_price_per_room",
-                                      "price_per_bed", "price_per_bath")}
-    names = []
+def _label_stat_blocks(base: DataFrame, likelihood: bool) -> tuple[list[DataFrame], list[str]]:
+    """Out-of-fold manager and building statistics, each a narrow block by listing."""
+    needed = [KEY, "fold", "label", "price", "price_per_room", *MEAN_MEASURES]
+    blocks, names = [], []
     for entity, prefix, manager in (("manager_id", "manager", True), ("building_id", "bldg", False)):
-        stats = _entity_stats(manager, measures, likelihood)
-        rows = add_out_of_fold_stats(rows, entity, prefix, stats, DEFAULT_FOLDS)
-        names += [n for n in stat_outputs(prefix, stats) if not n.endswith("_count")]
-    return rows, names
+        stats = _entity_stats(manager, likelihood)
+        outs = [n for n in stat_outputs(prefix, stats) if not n.endswith("_count")]
+        rows = base.select(*dict.fromkeys([*needed, entity]))
+        blocks.append(add_out_of_fold_stats(rows, entity, prefix, stats, DEFAULT_FOLDS).select(KEY, *outs))
+        names += outs
+    return blocks, names
 
 
-def _tag_counts(spark: SparkSession, data_dir: str, train_only: bool) -> DataFrame:
-    cur = listing_jobs.current(spark, data_dir, ["features"])
-    tok = cur.select("listing_id", "split", lc.tag_tokens(F.col("features")).alias("tokens"))
+def _tag_block(base: DataFrame, train_only: bool) -> DataFrame:
+    """``tag_counts`` map of the most frequent tokens (vocabulary from train rows, or all)."""
+    tok = base.select(KEY, "split", lc.tag_tokens(F.col("features")).alias("tokens"))
     source = tok.filter(F.col("split") == "train") if train_only else tok
     vocab = encoders.top_tokens(source, "tokens", TAG_VOCABULARY)
-    long = encoders.token_counts(tok, "listing_id", "tokens", vocab)
-    return long.groupBy("listing_id").agg(
+    long = encoders.token_counts(tok, KEY, "tokens", vocab)
+    return long.groupBy(KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("name", F.col("count").cast("int")))).alias("tag_counts"))
 
 
-def _with_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
-    empty = F.create_map().cast("map<string,int>")
-    return rows.join(tags, "listing_id", "left").withColumn("tag_counts", F.coalesce("tag_counts", empty))
+def _empty_map_if_null(column: str) -> Column:
+    return F.coalesce(F.col(column), F.create_map().cast("map<string,int>")).alias(column)
+
+
+def _assemble(head: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+    return reduce(lambda acc, block: acc.join(block, KEY, "left"), blocks, head)
 
 
 def tree_features_f6a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree-model feature set, one row per current listing, missing values as 0."""
-    rows = _base(spark, data_dir)
-    rows, whole = _whole_table(spark, data_dir, rows)
-    rows, stats = _label_stats(rows, likelihood=False)
-    cats = CATEGORIES + [f"geo_cluster_{k}" for k in GEO_SIZES]
-    counts = encoders.count_encode(rows.select("listing_id", *cats), "listing_id", cats, 10)
-    codes = encoders.encode_rare_codes(rows.select("listing_id", *CATEGORIES, "disp_addr_suffix"), "listing_id",
-                                       CATEGORIES + ["disp_addr_suffix"], 10)
-    rows = rows.join(counts, "listing_id", "left").join(codes, "listing_id", "left")
-    numbers = (RAW_NUMBERS + ["listing_id_value"] + list(lc.list_feature_columns()) + list(lc.date_part_columns())
-               + ["has_st_num", "valid_addr_suffix"] + list(lc.room_price_columns()) + whole + stats
-               + [f"{c}_ct" for c in cats] + [f"{c}_code" for c in CATEGORIES + ["disp_addr_suffix"]])
-    rows = rows.withColumn("listing_id_value", F.col("listing_id").cast("double"))
-    out = fill_zero(rows.select("listing_id", "split", "label", "fold", *numbers), numbers)
-    return _with_tags(cut_lineage(out), _tag_counts(spark, data_dir, train_only=True))
+    base = _with_geo_clusters(spark, _base(spark, data_dir))
+    stat_blocks, stats = _label_stat_blocks(base, likelihood=False)
+    cats = CATEGORIES + GEO_COLUMNS
+    coded = CATEGORIES + ["disp_addr_suffix"]
+    counts = encoders.count_encode(base.select(KEY, *cats), KEY, cats, COUNT_CAP)
+    codes = encoders.encode_rare_codes(base.select(KEY, *coded), KEY, coded, MIN_OBS)
+    row_numbers = [c for c in _row_feature_columns() if c not in ("disp_addr_suffix",)]
+    head = base.select(KEY, "split", "label", "fold", *RAW_NUMBERS, F.col(KEY).cast("double").alias("listing_id_value"),
+                       *row_numbers, *GEO_COLUMNS)
+    blocks = [_shared_photo_block(base), _image_time_block(spark, data_dir), _history_block(base), *stat_blocks,
+              counts, codes, _tag_block(base, train_only=True)]
+    whole = ["has_dupe_photo", "image_timestamp", *GEO_COLUMNS, *HISTORY]
+    numbers = (RAW_NUMBERS + ["listing_id_value"] + row_numbers + whole + stats + [f"{c}_ct" for c in cats]
+               + [f"{c}_code" for c in coded])
+    out = _assemble(head, blocks)
+    return fill_zero(out.select(KEY, "split", "label", "fold", *numbers, _empty_map_if_null("tag_counts")), numbers)
 
 
 LINEAR_CATEGORIES = ["manager_id", "building_id", "display_address", "street_address", "disp_addr_suffix",
                      "created_year", "created_month", "created_day", "created_hour", "created_dow",
                      "price_mod_100", "bedrooms", "bathrooms"]
+LINEAR_COUNTED = CATEGORIES + GEO_COLUMNS + ["disp_addr_suffix", "price_mod_100", "created_hour"]
 
 
 def linear_features_n6a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear-model feature set: zero-filled numbers mapped through rank-gauss,
     one-hot categories and tag counts, one row per current listing."""
-    rows = _base(spark, data_dir)
-    rows, whole = _whole_table(spark, data_dir, rows)
-    rows, stats = _label_stats(rows, likelihood=True)
-    count_cols = CATEGORIES + [f"geo_cluster_{k}" for k in GEO_SIZES] + ["disp_addr_suffix", "price_mod_100",
-                                                                           "created_hour"]
-    counts = encoders.count_encode(rows.select("listing_id", *count_cols), "listing_id", count_cols, 10)
-    rows = rows.join(counts, "listing_id", "left")
-    numbers = (["latitude", "longitude", "price", "log_price", "log_price_per_room"]
-               + list(lc.list_feature_columns()) + ["has_st_num", "valid_addr_suffix"]
-               + [c for c in lc.room_price_columns() if c not in ("price_mod_100", "log_price", "log_price_per_room")]
-               + whole + stats + [f"{c}_ct" for c in count_cols])
-    filled = cut_lineage(fill_zero(rows.select("listing_id", "split", "label", "fold", *numbers,
-                                               *[F.col(c).cast("string").alias(f"_cat_{c}") for c in
-                                                 LINEAR_CATEGORIES]), numbers))
-    mapped = encoders.rank_gauss(filled, "listing_id", numbers, suffix="")
-    hot = encoders.one_hot_rare(filled.select("listing_id", *[F.col(f"_cat_{c}").alias(c) for c in LINEAR_CATEGORIES]),
-                                "listing_id", LINEAR_CATEGORIES, 10)
-    hot_map = hot.groupBy("listing_id").agg(F.map_from_entries(F.collect_list(F.struct(
+    base = _with_geo_clusters(spark, _base(spark, data_dir))
+    stat_blocks, stats = _label_stat_blocks(base, likelihood=True)
+    counts = encoders.count_encode(base.select(KEY, *LINEAR_COUNTED), KEY, LINEAR_COUNTED, COUNT_CAP)
+    row_numbers = (list(lc.list_feature_columns()) + ["has_st_num", "valid_addr_suffix"]
+                   + [c for c in lc.room_price_columns() if c not in ("price_mod_100", "log_price", "log_price_per_room")])
+    head_numbers = ["latitude", "longitude", "price", "log_price", "log_price_per_room"] + row_numbers + GEO_COLUMNS
+    head = base.select(KEY, "split", "label", "fold", *head_numbers)
+    blocks = [_shared_photo_block(base), _image_time_block(spark, data_dir), _history_block(base), *stat_blocks,
+              counts]
+    numbers = (["latitude", "longitude", "price", "log_price", "log_price_per_room"] + row_numbers
+               + ["has_dupe_photo", "image_timestamp", *GEO_COLUMNS, *HISTORY] + stats
+               + [f"{c}_ct" for c in LINEAR_COUNTED])
+    # Rank-gauss reads the filled numbers twice (cut points, then values): materialise them.
+    filled = cut_lineage(fill_zero(_assemble(head, blocks).select(KEY, "split", "label", "fold", *numbers), numbers))
+    mapped = encoders.rank_gauss(filled, KEY, numbers, suffix="")
+    hot = encoders.one_hot_rare(base.select(KEY, *[F.col(c).cast("string").alias(c) for c in LINEAR_CATEGORIES]),
+                                KEY, LINEAR_CATEGORIES, MIN_OBS)
+    hot_map = hot.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct(
         F.concat("column", F.lit("="), F.col("slot").cast("string")), F.lit(1)))).alias("one_hot"))
-    empty = F.create_map().cast("map<string,int>")
-    out = (filled.select("listing_id", "split", "label", "fold").join(mapped, "listing_id")
-           .join(hot_map, "listing_id", "left").withColumn("one_hot", F.coalesce("one_hot", empty)))
-    return _with_tags(out.select("listing_id", "split", "label", "fold", *numbers, "one_hot"),
-                      _tag_counts(spark, data_dir, train_only=False))
+    out = _assemble(filled.select(KEY, "split", "label", "fold"), [mapped, hot_map, _tag_block(base, train_only=False)])
+    return out.select(KEY, "split", "label", "fold", *numbers, _empty_map_if_null("one_hot"),
+                      _empty_map_if_null("tag_counts"))
