@@ -58,6 +58,35 @@ def read_listing_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LISTINGS_SCHEMA).parquet(path)
 
 
+def read_column_json(spark: SparkSession, path: str, schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
+    """Read listings stored as column-oriented JSON files, ``{column: {row: value}}``.
+
+    Each file is one JSON object (so one task per file; for large inputs prefer JSON
+    Lines or Parquet). Cells are parsed as raw JSON text, gathered back into rows by
+    ``(file, row)`` with one shuffle, then typed by ``schema``: arrays are parsed,
+    timestamps accept ISO text or epoch milliseconds, and columns absent from a file
+    (such as the label of unlabelled rows) are null.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("value"))
+    columns = files.select("_file", F.explode(F.from_json("value", "map<string, map<string, string>>"))
+                           .alias("_column", "_cells"))
+    cells = columns.select("_file", "_column", F.explode("_cells").alias("_row", "_text"))
+    rows = cells.groupBy("_file", "_row").agg(
+        F.map_from_entries(F.collect_list(F.struct("_column", "_text"))).alias("_cells"))
+    return rows.select(*[_typed_cell(F.col("_cells")[f.name], f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _typed_cell(text: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.ArrayType):
+        return F.from_json(text, data_type)
+    if isinstance(data_type, T.TimestampNTZType):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        millis = F.timestamp_add("MILLISECOND", text.cast("long"), epoch)
+        return F.when(text.rlike(r"^-?[0-9]+$"), millis).otherwise(F.try_to_timestamp(text).cast("timestamp_ntz"))
+    return text.cast(data_type)
+
+
 def label_code(level: Column) -> Column:
     """Class name to 0/1/2; anything else (including case or space variants) to null."""
     return (F.when(level == "low", F.lit(0))
