@@ -58,3 +58,15 @@ def test_column_json_round_trip(spark, sf_tiny, tmp_path):
     back = read_column_json(spark, str(tmp_path)).toPandas()
     assert list(back.columns) == [f.name for f in LISTINGS_SCHEMA.fields]
     assert _canon(back) == _canon(rows)
+
+
+def test_label_first_csv_round_trip(spark, tmp_path):
+    from stackframe.sources.exports import read_label_first_csv, write_label_first_csv
+
+    # Made-up rows: an unlabelled row, a missing feature, extreme and negative values.
+    rows = [(2, 0.5, 1e6, -3.25), (None, 0.0, 0.0, 0.0), (0, None, 1e-300, 7.0), (1, 43.0, -0.0, 4.49e6)]
+    df = spark.createDataFrame(rows, "label int, a double, b double, c double")
+    write_label_first_csv(df, str(tmp_path / "m"), "label", ["a", "b", "c"])
+    back = read_label_first_csv(spark, str(tmp_path / "m"), ["a", "b", "c"]).collect()
+    want = sorted([(r[0] or 0, *r[1:]) for r in rows], key=repr)
+    assert sorted([tuple(r) for r in back], key=repr) == want
