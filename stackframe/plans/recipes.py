@@ -31,6 +31,8 @@ Plan shape (the same for both sets):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,12 +57,15 @@ CATEGORIES = ["manager_id", "building_id", "display_address", "street_address"]
 GEO_SIZES = (8, 30, 100)
 GEO_COLUMNS = [f"geo_cluster_{k}" for k in GEO_SIZES]
 TAG_VOCABULARY = 200
-# Count caps and the least frequency that earns a code or an indicator.
-COUNT_CAP = 10
+# Count cap of the linear set and the least frequency that earns a code or an indicator.
+COUNT_CAP = 100_000
 MIN_OBS = 10
 # Per-row measures whose per-class means the entity statistics carry.
 MEAN_MEASURES = ("bedrooms", "bathrooms", "rooms", "log_price", "log_price_per_room", "price_per_bed",
                  "price_per_bath")
+# The same means on raw prices, as the earlier tree-model sets use them.
+RAW_PRICE_MEASURES = ("price_per_bed", "price_per_bath")
+RAW_MEAN_MEASURES = ("bedrooms", "bathrooms", "rooms", "price", "price_per_room", "price_per_bed", "price_per_bath")
 HISTORY = ["manager_past_listing_ct", "manager_past_quality"]
 
 
@@ -71,11 +76,11 @@ def _row_feature_columns() -> dict[str, Column]:
     return cols
 
 
-def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+def _base(spark: SparkSession, data_dir: str, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
     """Current listings with fold and per-row features, materialised once."""
     cols = ["price", "bedrooms", "bathrooms", "latitude", "longitude", "created", "description", "features",
             "photos", "display_address", "street_address", "manager_id", "building_id"]
-    rows = listing_jobs.listings_with_folds(spark, data_dir, cols).withColumns(_row_feature_columns())
+    rows = listing_jobs.listings_with_folds(spark, data_dir, cols, n_folds).withColumns(_row_feature_columns())
     return cut_lineage(rows.drop("description", "created"))
 
 
@@ -97,43 +102,30 @@ def _image_time_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return times.groupBy(KEY).agg(F.min("time_stamp").alias("image_timestamp"))
 
 
-def _history_block(base: DataFrame) -> DataFrame:
+def _history_block(base: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
     rows = base.select(KEY, "manager_id", "fold", "label")
-    return add_trailing_label_mean(add_prior_count(rows), DEFAULT_FOLDS).select(KEY, *HISTORY)
+    return add_trailing_label_mean(add_prior_count(rows), n_folds).select(KEY, *HISTORY)
 
 
-def _entity_stats(manager: bool, likelihood: bool) -> list:
-    measures = {m: F.col(m) for m in MEAN_MEASURES}
-    spreads = {"log_price_per_room": F.col("log_price_per_room")}
-    if likelihood:
-        spreads["log_price"] = F.col("log_price")
-    stats = [class_counts(), class_means(measures),
-             class_ranges({"price": F.col("price"), "price_per_room": F.col("price_per_room")}),
-             class_stddevs(spreads)]
-    if manager and likelihood:
-        stats += [class_likelihood("log_price", F.col("log_price")),
-                  class_likelihood("log_price_per_room", F.col("log_price_per_room"))]
-    return stats
-
-
-def _label_stat_blocks(base: DataFrame, likelihood: bool) -> tuple[list[DataFrame], list[str]]:
-    """Out-of-fold manager and building statistics, each a narrow block by listing."""
-    needed = [KEY, "fold", "label", "price", "price_per_room", *MEAN_MEASURES]
+def _stat_blocks(base: DataFrame, specs: list, n_folds: int) -> tuple[list[DataFrame], list[str]]:
+    needed = [KEY, "fold", "label", "price", "price_per_room", *MEAN_MEASURES, *RAW_PRICE_MEASURES]
     blocks, names = [], []
-    for entity, prefix, manager in (("manager_id", "manager", True), ("building_id", "bldg", False)):
-        stats = _entity_stats(manager, likelihood)
-        outs = [n for n in stat_outputs(prefix, stats) if not n.endswith("_count")]
+    for entity, prefix, stats, keep in specs:
+        if not stats:
+            continue
+        outs = [n for n in stat_outputs(prefix, stats) if keep(n)]
         rows = base.select(*dict.fromkeys([*needed, entity]))
-        blocks.append(add_out_of_fold_stats(rows, entity, prefix, stats, DEFAULT_FOLDS).select(KEY, *outs))
+        blocks.append(add_out_of_fold_stats(rows, entity, prefix, stats, n_folds).select(KEY, *outs))
         names += outs
     return blocks, names
 
 
-def _tag_block(base: DataFrame, train_only: bool) -> DataFrame:
-    """``tag_counts`` map of the most frequent tokens (vocabulary from train rows, or all)."""
+def _tag_block(base: DataFrame, train_only: bool, vocabulary: list[str] | None = None) -> DataFrame:
+    """``tag_counts`` map of the most frequent tokens (vocabulary from train rows, or all),
+    or of a given ``vocabulary``."""
     tok = base.select(KEY, "split", lc.tag_tokens(F.col("features")).alias("tokens"))
     source = tok.filter(F.col("split") == "train") if train_only else tok
-    vocab = encoders.top_tokens(source, "tokens", TAG_VOCABULARY)
+    vocab = vocabulary if vocabulary is not None else encoders.top_tokens(source, "tokens", TAG_VOCABULARY)
     long = encoders.token_counts(tok, KEY, "tokens", vocab)
     return long.groupBy(KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("name", F.col("count").cast("int")))).alias("tag_counts"))
@@ -147,26 +139,161 @@ def _assemble(head: DataFrame, blocks: list[DataFrame]) -> DataFrame:
     return reduce(lambda acc, block: acc.join(block, KEY, "left"), blocks, head)
 
 
-def tree_features_f6a(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tree-model feature set, one row per current listing, missing values as 0."""
-    base = _with_geo_clusters(spark, _base(spark, data_dir))
-    stat_blocks, stats = _label_stat_blocks(base, likelihood=False)
-    cats = CATEGORIES + GEO_COLUMNS
-    coded = CATEGORIES + ["disp_addr_suffix"]
-    counts = encoders.count_encode(base.select(KEY, *cats), KEY, cats, COUNT_CAP)
-    codes = encoders.encode_rare_codes(base.select(KEY, *coded), KEY, coded, MIN_OBS)
-    row_numbers = [c for c in _row_feature_columns() if c not in ("disp_addr_suffix",)]
+@dataclass(frozen=True)
+class TreePreset:
+    """Which blocks a tree-model feature set carries (each set adds to an earlier one).
+
+    ``manager_stats`` / ``building_stats`` name out-of-fold statistics: ``counts``,
+    ``fractions``, ``quality``, ``means`` (raw prices), ``log_means`` (log price and log
+    price per room instead), ``ranges``, ``std`` (log price per room), ``std_log_price``
+    and ``likelihood`` (manager only).
+    """
+
+    weekday: bool = False
+    address: bool = False
+    rooms: bool = False
+    price_remainder: bool = False
+    count_cap: int | None = None
+    manager_stats: tuple[str, ...] = ()
+    building_stats: tuple[str, ...] = ()
+    history: bool = False
+    image_time: bool = False
+    geo: bool = False
+    shared_photo: bool = False
+    geo_counts: bool = False
+    fixed_tags: bool = False
+    n_folds: int = DEFAULT_FOLDS
+
+
+_F4_MANAGER = ("counts", "quality", "means")
+_F4B = ("counts", "quality", "means", "ranges")
+_F4C_MANAGER = ("counts", "quality", "log_means", "ranges", "std", "std_log_price", "likelihood")
+_F5A = ("fractions", "quality", "log_means", "ranges", "std")
+_F5A_BUILDING = ("fractions", "quality", "means", "ranges")
+# The linear set: f6's statistics plus both spreads and the likelihoods of the manager.
+_N6_MANAGER = ("fractions", "quality", "log_means", "ranges", "std", "std_log_price", "likelihood")
+
+# The tree-model feature sets, each as the change from the set before it.
+TREE_PRESETS: dict[str, TreePreset] = {}
+TREE_PRESETS["f1"] = TreePreset()
+TREE_PRESETS["f2"] = replace(TREE_PRESETS["f1"], address=True)
+TREE_PRESETS["f3"] = replace(TREE_PRESETS["f2"], weekday=True, rooms=True, count_cap=10)
+TREE_PRESETS["f4"] = replace(TREE_PRESETS["f3"], count_cap=100_000, manager_stats=_F4_MANAGER)
+TREE_PRESETS["f4a"] = replace(TREE_PRESETS["f3"], manager_stats=("quality", "means"), fixed_tags=True)
+TREE_PRESETS["f4b"] = replace(TREE_PRESETS["f4"], manager_stats=_F4B, building_stats=_F4B)
+TREE_PRESETS["f4c"] = replace(TREE_PRESETS["f4b"], manager_stats=_F4C_MANAGER)
+TREE_PRESETS["f5"] = replace(TREE_PRESETS["f4c"], history=True)
+TREE_PRESETS["f5a"] = replace(TREE_PRESETS["f5"], manager_stats=_F5A, building_stats=_F5A_BUILDING)
+TREE_PRESETS["f5a4"] = replace(TREE_PRESETS["f5a"], n_folds=4)
+TREE_PRESETS["f6"] = replace(TREE_PRESETS["f5a"], image_time=True, geo=True)
+TREE_PRESETS["f6a"] = replace(TREE_PRESETS["f6"], price_remainder=True, shared_photo=True, geo_counts=True)
+
+
+def _stat_spec(names: tuple[str, ...], manager: bool) -> tuple[list, Callable[[str], bool]]:
+    stats = []
+    if {"counts", "fractions", "quality"} & set(names):
+        stats.append(class_counts())
+    if "means" in names:
+        stats.append(class_means({m: F.col(m) for m in RAW_MEAN_MEASURES}))
+    if "log_means" in names:
+        stats.append(class_means({m: F.col(m) for m in MEAN_MEASURES}))
+    if "ranges" in names:
+        stats.append(class_ranges({"price": F.col("price"), "price_per_room": F.col("price_per_room")}))
+    spreads = {}
+    if "std" in names:
+        spreads["log_price_per_room"] = F.col("log_price_per_room")
+    if "std_log_price" in names:
+        spreads["log_price"] = F.col("log_price")
+    if spreads:
+        stats.append(class_stddevs(spreads))
+    if manager and "likelihood" in names:
+        stats += [class_likelihood("log_price", F.col("log_price")),
+                  class_likelihood("log_price_per_room", F.col("log_price_per_room"))]
+
+    def keep(name: str) -> bool:
+        if name.endswith("_count"):
+            return "counts" in names
+        if name.endswith("_frac"):
+            return "fractions" in names
+        if name.endswith("_quality"):
+            return "quality" in names
+        return True
+
+    return stats, keep
+
+
+def tree_features(spark: SparkSession, data_dir: str, preset: TreePreset) -> DataFrame:
+    """A tree-model feature set, one row per current listing, missing numbers as 0 and
+    tag counts as a ``tag_counts`` map."""
+    base = _base(spark, data_dir, preset.n_folds)
+    if preset.geo:
+        base = _with_geo_clusters(spark, base)
+    geo = GEO_COLUMNS if preset.geo else []
+    row_numbers = list(lc.list_feature_columns()) + [c for c in lc.date_part_columns()
+                                                     if preset.weekday or c != "created_dow"]
+    if preset.address:
+        row_numbers += ["has_st_num", "valid_addr_suffix"]
+    if preset.rooms:
+        row_numbers += [c for c in lc.room_price_columns() if c != "price_mod_100"]
+    if preset.price_remainder:
+        row_numbers.append("price_mod_100")
     head = base.select(KEY, "split", "label", "fold", *RAW_NUMBERS, F.col(KEY).cast("double").alias("listing_id_value"),
-                       *row_numbers, *GEO_COLUMNS)
-    blocks = [_shared_photo_block(base), _image_time_block(spark, data_dir), _history_block(base), *stat_blocks,
-              counts, codes, _tag_block(base, train_only=True)]
-    whole = ["has_dupe_photo", "image_timestamp", *GEO_COLUMNS, *HISTORY]
-    numbers = (RAW_NUMBERS + ["listing_id_value"] + row_numbers + whole + stats + [f"{c}_ct" for c in cats]
+                       *row_numbers, *geo)
+    blocks, whole = [], []
+    if preset.shared_photo:
+        blocks.append(_shared_photo_block(base))
+        whole.append("has_dupe_photo")
+    if preset.image_time:
+        blocks.append(_image_time_block(spark, data_dir))
+        whole.append("image_timestamp")
+    whole += geo
+    if preset.history:
+        blocks.append(_history_block(base, preset.n_folds))
+        whole += HISTORY
+    specs = []
+    for entity, prefix, names, manager in (("manager_id", "manager", preset.manager_stats, True),
+                                           ("building_id", "bldg", preset.building_stats, False)):
+        stats, keep = _stat_spec(names, manager)
+        specs.append((entity, prefix, stats, keep))
+    stat_blocks, stats = _stat_blocks(base, specs, preset.n_folds)
+    blocks += stat_blocks
+    counted = CATEGORIES + (geo if preset.geo_counts else [])
+    if preset.count_cap is not None:
+        blocks.append(encoders.count_encode(base.select(KEY, *counted), KEY, counted, preset.count_cap))
+    coded = CATEGORIES + (["disp_addr_suffix"] if preset.address else [])
+    blocks.append(encoders.encode_rare_codes(base.select(KEY, *coded), KEY, coded, MIN_OBS))
+    fixed = listing_jobs.FIXED_TAGS if preset.fixed_tags else None
+    blocks.append(_tag_block(base, train_only=True, vocabulary=fixed))
+    counts = [f"{c}_ct" for c in counted] if preset.count_cap is not None else []
+    numbers = (RAW_NUMBERS + ["listing_id_value"] + row_numbers + whole + stats + counts
                + [f"{c}_code" for c in coded])
     out = _assemble(head, blocks)
     return fill_zero(out.select(KEY, "split", "label", "fold", *numbers, _empty_map_if_null("tag_counts")), numbers)
 
 
+def tree_features_f6a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full tree-model set: raw numbers, row features, shared photos, photo-folder
+    time, location clusters, the manager's history, out-of-fold manager and building
+    statistics, capped counts, frequency codes and the 200 most frequent train tags."""
+    return tree_features(spark, data_dir, TREE_PRESETS["f6a"])
+
+
+def tree_features_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first tree-model set: raw numbers, list sizes, word count, date parts, four
+    frequency codes and the 200 most frequent train tags."""
+    return tree_features(spark, data_dir, TREE_PRESETS["f1"])
+
+
+def tree_features_f3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """f1 plus address features, weekday, room and price arithmetic and counts capped at 10."""
+    return tree_features(spark, data_dir, TREE_PRESETS["f3"])
+
+
+def tree_features_f5a4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold statistics and history over four folds, without location or photo blocks."""
+    return tree_features(spark, data_dir, TREE_PRESETS["f5a4"])
+
+
 LINEAR_CATEGORIES = ["manager_id", "building_id", "display_address", "street_address", "disp_addr_suffix",
                      "created_year", "created_month", "created_day", "created_hour", "created_dow",
                      "price_mod_100", "bedrooms", "bathrooms"]
@@ -177,7 +304,9 @@ def linear_features_n6a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear-model feature set: zero-filled numbers mapped through rank-gauss,
     one-hot categories and tag counts, one row per current listing."""
     base = _with_geo_clusters(spark, _base(spark, data_dir))
-    stat_blocks, stats = _label_stat_blocks(base, likelihood=True)
+    specs = [("manager_id", "manager", *_stat_spec(_N6_MANAGER, True)),
+             ("building_id", "bldg", *_stat_spec(_F5A_BUILDING, False))]
+    stat_blocks, stats = _stat_blocks(base, specs, DEFAULT_FOLDS)
     counts = encoders.count_encode(base.select(KEY, *LINEAR_COUNTED), KEY, LINEAR_COUNTED, COUNT_CAP)
     row_numbers = (list(lc.list_feature_columns()) + ["has_st_num", "valid_addr_suffix"]
                    + [c for c in lc.room_price_columns() if c not in ("price_mod_100", "log_price", "log_price_per_room")])

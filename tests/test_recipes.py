@@ -52,7 +52,6 @@ def test_tree_numbers_have_no_missing_values(tree):
     ("building_class_stats", ["bldg_l_frac", "bldg_m_frac", "bldg_h_frac", "bldg_quality"]),
     ("manager_past_quality", ["manager_past_quality"]),
     ("manager_prior_count", ["manager_past_listing_ct"]),
-    ("category_counts", ["manager_id_ct", "building_id_ct", "display_address_ct", "street_address_ct"]),
     ("rare_category_codes", ["manager_id_code", "building_id_code", "display_address_code", "street_address_code"]),
     ("shared_photo_flag", ["has_dupe_photo"]),
     ("image_timestamp_join", ["image_timestamp"]),
@@ -66,6 +65,15 @@ def test_tree_blocks_match_their_jobs(spark, sf_small, tree, job, columns):
         _same_filled(tree[c], alone[c])
 
 
+def test_tree_counts_match_brute_force(spark, sf_small, tree):
+    """Counts over all current listings, capped at 100,000 (values compared exactly)."""
+    cur = lj.read_listings(spark, sf_small).toPandas().set_index("listing_id")
+    for c in recipes.CATEGORIES:
+        freq = cur[c].value_counts(dropna=True)
+        want = cur[c].map(freq).clip(upper=100_000)
+        _same_filled(tree[f"{c}_ct"], want)
+
+
 def test_tree_tags_match_vocabulary_counts(spark, sf_small, tree):
     rows = lj.tag_vocabulary_counts(spark, sf_small).toPandas()
     want = {k: dict(zip(g["name"], g["count"])) for k, g in rows.groupby("listing_id")}
@@ -115,3 +123,31 @@ def test_linear_likelihoods_match_their_job(spark, sf_small, linear):
     for c in [f"manager_prob_{k}_given_log_price" for k in "lmh"]:
         want = _rank_gauss_direct(alone[c].astype(float).fillna(0.0))
         assert (linear[c] - want).abs().max() < 1e-9, c
+
+
+@pytest.fixture(scope="module")
+def early_sets(spark, sf_small) -> dict[str, pd.DataFrame]:
+    return {name: getattr(recipes, f"tree_features_{name}")(spark, sf_small).toPandas().set_index("listing_id")
+            for name in ("f1", "f3", "f5a4")}
+
+
+def test_presets_grow_from_the_first_set(early_sets, tree):
+    f1, f3, f5a4 = early_sets["f1"], early_sets["f3"], early_sets["f5a4"]
+    assert set(f1.columns) < set(f3.columns) < set(f5a4.columns)
+    assert "manager_past_quality" in f5a4 and "geo_cluster_8" not in f5a4 and "has_dupe_photo" not in f5a4
+    assert "created_dow" not in f1 and "has_st_num" not in f1 and "manager_id_ct" not in f1
+    for c in ["price", "num_photos", "created_year", "manager_id_code", "building_id_code"]:
+        assert (f1[c] == tree[c].reindex(f1.index)).all(), c
+
+
+def test_f3_counts_are_capped_at_ten(spark, sf_small, early_sets):
+    alone = _alone(spark, sf_small, "category_counts")
+    for c in recipes.CATEGORIES:
+        _same_filled(early_sets["f3"][f"{c}_ct"], alone[f"{c}_ct"])
+
+
+def test_f5a4_uses_four_folds(early_sets):
+    f5a4 = early_sets["f5a4"]
+    assert set(f5a4.loc[f5a4["split"] == "train", "fold"]) == {0, 1, 2, 3}
+    assert set(f5a4.loc[f5a4["split"] == "test", "fold"]) == {-1}
+    assert not f5a4.drop(columns=["split", "label", "fold", "tag_counts"]).isna().any().any()
