@@ -320,10 +320,37 @@ def linear_features_n6a(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rank-gauss reads the filled numbers twice (cut points, then values): materialise them.
     filled = cut_lineage(fill_zero(_assemble(head, blocks).select(KEY, "split", "label", "fold", *numbers), numbers))
     mapped = encoders.rank_gauss(filled, KEY, numbers, suffix="")
-    hot = encoders.one_hot_rare(base.select(KEY, *[F.col(c).cast("string").alias(c) for c in LINEAR_CATEGORIES]),
-                                KEY, LINEAR_CATEGORIES, MIN_OBS)
-    hot_map = hot.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct(
-        F.concat("column", F.lit("="), F.col("slot").cast("string")), F.lit(1)))).alias("one_hot"))
+    hot_map = _one_hot_map(base, LINEAR_CATEGORIES)
     out = _assemble(filled.select(KEY, "split", "label", "fold"), [mapped, hot_map, _tag_block(base, train_only=False)])
     return out.select(KEY, "split", "label", "fold", *numbers, _empty_map_if_null("one_hot"),
                       _empty_map_if_null("tag_counts"))
+
+
+# The first linear-model set: its numbers, and the categories it one-hot encodes.
+N1_NUMBERS = ["bathrooms", "bedrooms", "price", "log_price", "num_photos", "num_features", "log_num_features",
+              "has_long_feature", "has_all_caps_feature", "num_description_words", "log_num_description_words"]
+N1_CATEGORIES = ["display_address", "manager_id", "building_id", "street_address", "created_year",
+                 "created_month", "created_day", "created_hour"]
+
+
+def _one_hot_map(base: DataFrame, categories: list[str]) -> DataFrame:
+    hot = encoders.one_hot_rare(base.select(KEY, *[F.col(c).cast("string").alias(c) for c in categories]),
+                                KEY, categories, MIN_OBS)
+    return hot.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct(
+        F.concat("column", F.lit("="), F.col("slot").cast("string")), F.lit(1)))).alias("one_hot"))
+
+
+def linear_features_n1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first linear-model set: eleven numbers (three of them logs) mapped through
+    rank-gauss, one-hot indicators of four categories and four date parts, and tag
+    counts over all listings; one row per current listing."""
+    base = _base(spark, data_dir)
+    extra = {"log_num_features": lc.log_plus_one(F.col("num_features")),
+             "log_num_description_words": lc.log_plus_one(F.col("num_description_words"))}
+    filled = cut_lineage(fill_zero(base.select(KEY, "split", "label", "fold", *[
+        extra.get(c, F.col(c)).alias(c) for c in N1_NUMBERS]), N1_NUMBERS))
+    mapped = encoders.rank_gauss(filled, KEY, N1_NUMBERS, suffix="")
+    out = _assemble(filled.select(KEY, "split", "label", "fold"),
+                    [mapped, _one_hot_map(base, N1_CATEGORIES), _tag_block(base, train_only=False)])
+    return out.select(KEY, "split", "label", "fold", *N1_NUMBERS, _empty_map_if_null("one_hot"),
+                      _empty_map_if_null("tag_counts"))

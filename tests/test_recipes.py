@@ -151,3 +151,14 @@ def test_f5a4_uses_four_folds(early_sets):
     assert set(f5a4.loc[f5a4["split"] == "train", "fold"]) == {0, 1, 2, 3}
     assert set(f5a4.loc[f5a4["split"] == "test", "fold"]) == {-1}
     assert not f5a4.drop(columns=["split", "label", "fold", "tag_counts"]).isna().any().any()
+
+
+def test_n1_set(spark, sf_small, tree):
+    n1 = recipes.linear_features_n1(spark, sf_small).toPandas().set_index("listing_id")
+    assert n1.index.is_unique and set(n1.index) == set(tree.index)
+    for c in ["price", "bedrooms", "num_photos", "num_description_words"]:
+        assert (n1[c] - _rank_gauss_direct(tree[c]).reindex(n1.index)).abs().max() < 1e-9, c
+    # A log is monotone, so it maps to the same values as its argument.
+    assert (n1["log_num_features"] - n1["num_features"]).abs().max() < 1e-12
+    prefixes = {name.split("=")[0] for m in n1["one_hot"] if m for name in dict(m)}
+    assert prefixes <= set(recipes.N1_CATEGORIES) and {"manager_id", "created_month"} <= prefixes
