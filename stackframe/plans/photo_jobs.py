@@ -12,7 +12,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackframe.functions.normal import inverse_normal_cdf_sql
 from stackframe.operators import clustering, encoders, joins, photos, pixels
 from stackframe.plans.listing_jobs import current
 from stackframe.session import cut_lineage, scratch_path, table_path
