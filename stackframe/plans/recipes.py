@@ -46,7 +46,7 @@ from stackframe.operators.history import add_prior_count, add_trailing_label_mea
 from stackframe.operators.target_stats import (
     add_out_of_fold_stats, class_counts, class_likelihood, class_means, class_ranges, class_stddevs, stat_outputs,
 )
-from stackframe.plans import listing_jobs
+from stackframe.plans import listing_jobs, photo_jobs
 from stackframe.session import cut_lineage, scratch_path, table_path
 from stackframe.sources.side_tables import read_image_times
 
@@ -354,3 +354,19 @@ def linear_features_n1(spark: SparkSession, data_dir: str) -> DataFrame:
                     [mapped, _one_hot_map(base, N1_CATEGORIES), _tag_block(base, train_only=False)])
     return out.select(KEY, "split", "label", "fold", *N1_NUMBERS, _empty_map_if_null("one_hot"),
                       _empty_map_if_null("tag_counts"))
+
+
+def _with_photo_block(spark: SparkSession, data_dir: str, first: DataFrame) -> DataFrame:
+    """The feature set beside the photo block on ``listing_id`` (both have every current
+    listing); a feature name present in both is rejected."""
+    return joins.merge_blocks(first, photo_jobs.photo_feature_set_img1(spark, data_dir), KEY)
+
+
+def tree_photo_features_f6img1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The f6 tree-model set merged with the photo feature block."""
+    return _with_photo_block(spark, data_dir, tree_features(spark, data_dir, TREE_PRESETS["f6"]))
+
+
+def linear_photo_features_n6aimg1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear-model set merged with the photo feature block."""
+    return _with_photo_block(spark, data_dir, linear_features_n6a(spark, data_dir))

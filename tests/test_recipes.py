@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -162,3 +163,16 @@ def test_n1_set(spark, sf_small, tree):
     assert (n1["log_num_features"] - n1["num_features"]).abs().max() < 1e-12
     prefixes = {name.split("=")[0] for m in n1["one_hot"] if m for name in dict(m)}
     assert prefixes <= set(recipes.N1_CATEGORIES) and {"manager_id", "created_month"} <= prefixes
+
+
+def test_tree_set_merged_with_photo_block(spark, sf_small):
+    from stackframe.plans.photo_jobs import photo_feature_set_img1
+
+    merged = recipes.tree_photo_features_f6img1(spark, sf_small).toPandas().set_index("listing_id")
+    photo = photo_feature_set_img1(spark, sf_small).toPandas().set_index("listing_id")
+    f6 = recipes.tree_features(spark, sf_small, recipes.TREE_PRESETS["f6"]).toPandas().set_index("listing_id")
+    assert merged.index.is_unique and set(merged.index) == set(f6.index) == set(photo.index)
+    assert list(merged.columns) == list(f6.columns) + list(photo.columns)
+    for c in ["price", "manager_quality", "avg_img_y", "null_img_feats", "cluster_uniqueness"]:
+        part = f6 if c in f6 else photo
+        assert np.allclose(merged[c].astype(float), part[c].reindex(merged.index).astype(float)), c
