@@ -17,16 +17,20 @@ Plan shape (the same for both sets):
    ``listing_id``. Blocks aggregated by ``listing_id`` arrive already partitioned on it,
    so the assembly adds at most one exchange per block.
 
-* :func:`tree_features_f6a` -- numbers as they are (missing filled with 0), manager and
-  building class fractions, quality, per-class means, ranges and the spread of the log
-  price per room, the manager's history, capped counts and frequency codes of the
-  categories and location clusters, and the 200 most frequent train tags as a
-  ``tag_counts`` map.
-* :func:`linear_features_n6a` -- the same numbers plus class likelihoods and the spread
-  of the log price, filled with 0 and mapped through rank-gauss; date parts, the price
-  remainder, rooms and categories as one-hot indicators (``one_hot`` map of
-  ``<column>=<slot>`` to 1); counts of ten columns; tags of all listings as
-  ``tag_counts``.
+* :func:`tree_features` -- a tree-model set chosen by a :class:`TreePreset`; the sets
+  f1 to f6a of ``TREE_PRESETS`` each add blocks to an earlier one. f6a (the full set):
+  numbers as they are (missing filled with 0), manager and building class fractions,
+  quality, per-class means and ranges, the spread of the manager's log price per room,
+  the manager's history, counts and frequency codes of the categories and location
+  clusters, and the 200 most frequent train tags as a ``tag_counts`` map. Statistic
+  names follow one scheme in every set (the earliest sets named some differently).
+* :func:`linear_features_n6a` -- the same numbers plus the manager's class likelihoods
+  and the spread of the log price, filled with 0 and mapped through rank-gauss; date
+  parts, the price remainder, rooms and categories as one-hot indicators (``one_hot``
+  map of ``<column>=<slot>`` to 1); counts of ten columns; tags of all listings as
+  ``tag_counts``. :func:`linear_features_n1` is the first, small linear set.
+* :func:`tree_photo_features_f6img1`, :func:`linear_photo_features_n6aimg1` -- a set
+  beside the photo block, as the stacked models train on them.
 """
 
 from __future__ import annotations
