@@ -24,11 +24,13 @@ Plan shape (the same for both sets):
   the manager's history, counts and frequency codes of the categories and location
   clusters, and the 200 most frequent train tags as a ``tag_counts`` map. Statistic
   names follow one scheme in every set (the earliest sets named some differently).
-* :func:`linear_features_n6a` -- the same numbers plus the manager's class likelihoods
-  and the spread of the log price, filled with 0 and mapped through rank-gauss; date
-  parts, the price remainder, rooms and categories as one-hot indicators (``one_hot``
-  map of ``<column>=<slot>`` to 1); counts of ten columns; tags of all listings as
-  ``tag_counts``. :func:`linear_features_n1` is the first, small linear set.
+* :func:`linear_features_n6a` -- raw numbers, row features, shared photos, photo-folder
+  time, history and the f6 statistics plus the manager's class likelihoods and the
+  spread of the log price, filled with 0 and mapped through rank-gauss; categories,
+  date parts, the price remainder and location clusters as one-hot indicators
+  (``one_hot`` map of ``<column>=<slot>`` to 1) and, except the clusters, as capped
+  counts; tags of all listings as ``tag_counts``. :func:`linear_features_n1` is the
+  first, small linear set.
 * :func:`tree_photo_features_f6img1`, :func:`linear_photo_features_n6aimg1` -- a set
   beside the photo block, as the stacked models train on them.
 """
@@ -298,33 +300,34 @@ def tree_features_f5a4(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_features(spark, data_dir, TREE_PRESETS["f5a4"])
 
 
-LINEAR_CATEGORIES = ["manager_id", "building_id", "display_address", "street_address", "disp_addr_suffix",
+# Categories of the linear set: one-hot encoded together with the location clusters,
+# and counted (capped) on their own.
+LINEAR_CATEGORIES = ["display_address", "manager_id", "building_id", "street_address", "disp_addr_suffix",
                      "created_year", "created_month", "created_day", "created_hour", "created_dow",
-                     "price_mod_100", "bedrooms", "bathrooms"]
-LINEAR_COUNTED = CATEGORIES + GEO_COLUMNS + ["disp_addr_suffix", "price_mod_100", "created_hour"]
+                     "price_mod_100"]
+LINEAR_ROW_NUMBERS = ["num_photos", "num_features", "has_long_feature", "has_all_caps_feature",
+                      "num_description_words", "has_st_num", "valid_addr_suffix", "price_per_room",
+                      "price_per_bed", "price_per_bath", "beds_minus_baths", "rooms", "bed_ratio"]
 
 
 def linear_features_n6a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear-model feature set: zero-filled numbers mapped through rank-gauss,
-    one-hot categories and tag counts, one row per current listing."""
+    one-hot categories and location clusters, and tag counts, one row per current listing."""
     base = _with_geo_clusters(spark, _base(spark, data_dir))
     specs = [("manager_id", "manager", *_stat_spec(_N6_MANAGER, True)),
              ("building_id", "bldg", *_stat_spec(_F5A_BUILDING, False))]
     stat_blocks, stats = _stat_blocks(base, specs, DEFAULT_FOLDS)
-    counts = encoders.count_encode(base.select(KEY, *LINEAR_COUNTED), KEY, LINEAR_COUNTED, COUNT_CAP)
-    row_numbers = (list(lc.list_feature_columns()) + ["has_st_num", "valid_addr_suffix"]
-                   + [c for c in lc.room_price_columns() if c not in ("price_mod_100", "log_price", "log_price_per_room")])
-    head_numbers = ["latitude", "longitude", "price", "log_price", "log_price_per_room"] + row_numbers + GEO_COLUMNS
-    head = base.select(KEY, "split", "label", "fold", *head_numbers)
+    counts = encoders.count_encode(base.select(KEY, *LINEAR_CATEGORIES), KEY, LINEAR_CATEGORIES, COUNT_CAP)
+    head = base.select(KEY, "split", "label", "fold", *RAW_NUMBERS,
+                       F.col(KEY).cast("double").alias("listing_id_value"), *LINEAR_ROW_NUMBERS)
     blocks = [_shared_photo_block(base), _image_time_block(spark, data_dir), _history_block(base), *stat_blocks,
               counts]
-    numbers = (["latitude", "longitude", "price", "log_price", "log_price_per_room"] + row_numbers
-               + ["has_dupe_photo", "image_timestamp", *GEO_COLUMNS, *HISTORY] + stats
-               + [f"{c}_ct" for c in LINEAR_COUNTED])
+    numbers = (RAW_NUMBERS + ["listing_id_value"] + LINEAR_ROW_NUMBERS + ["has_dupe_photo", "image_timestamp", *HISTORY]
+               + stats + [f"{c}_ct" for c in LINEAR_CATEGORIES])
     # Rank-gauss reads the filled numbers twice (cut points, then values): materialise them.
     filled = cut_lineage(fill_zero(_assemble(head, blocks).select(KEY, "split", "label", "fold", *numbers), numbers))
     mapped = encoders.rank_gauss(filled, KEY, numbers, suffix="")
-    hot_map = _one_hot_map(base, LINEAR_CATEGORIES)
+    hot_map = _one_hot_map(base, LINEAR_CATEGORIES + GEO_COLUMNS)
     out = _assemble(filled.select(KEY, "split", "label", "fold"), [mapped, hot_map, _tag_block(base, train_only=False)])
     return out.select(KEY, "split", "label", "fold", *numbers, _empty_map_if_null("one_hot"),
                       _empty_map_if_null("tag_counts"))
