@@ -55,21 +55,34 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slack: int = 0, least_s
     from where it should, and ``least_share`` of the words is enough: proximity matches. The
     rarest word that the index has must be among them.
     """
+    postings = index.select("doc_key", "term", "place")
     counts = index.groupBy("term").agg(F.count("*").alias("postings"))
     spread = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
     ranked = stored(spread.join(counts, "term", "left").groupBy("phrase_id").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("postings", F.lit(0)).alias("postings"), "offset", "term"))).alias("ranked")), "phrases")
     rarest = F.filter("ranked", lambda word: word["postings"] > 0)[0]
-    first = ranked.select("phrase_id", "ranked", rarest["term"].alias("term"), rarest["offset"].alias("offset"))
-    proposed = index.select("doc_key", "term", "place").join(first, "term").select(
-        "doc_key", "phrase_id", "ranked", (F.col("place") - F.col("offset")).alias("start")).where(F.col("start") >= -slack)
-    length = F.size("ranked")
-    expected = proposed.distinct().select("doc_key", "phrase_id", "start", length.alias("length"), F.explode("ranked").alias("word")).select(
-        "doc_key", "phrase_id", "start", "length", F.col("word.term").alias("term"), F.col("word.offset").alias("offset"),
-        F.explode(F.sequence(F.col("start") + F.col("word.offset") - slack, F.col("start") + F.col("word.offset") + slack)).alias("place"))
-    confirmed = index.select("doc_key", "term", "place").join(expected, ["doc_key", "term", "place"])
-    return confirmed.groupBy("doc_key", "phrase_id", "start", "length").agg(F.count_distinct("offset").alias("found")).where(
-        F.col("found") >= least_share * F.col("length")).drop("found")
+    # The small tables are stored so that Spark knows their size and need not shuffle the index for them.
+    first = stored(ranked.select("phrase_id", rarest["term"].alias("term"), rarest["offset"].alias("offset")), "rarest-words")
+    starts = postings.join(first, "term").select("doc_key", "phrase_id", (F.col("place") - F.col("offset")).alias("start")).where(
+        F.col("start") >= -slack).distinct()
+
+    def confirmed(starts: DataFrame, lists: DataFrame, words: Column, least: Column) -> DataFrame:
+        """The starts at which at least ``least`` of a phrase's ``words`` stand where they should."""
+        wanted = stored(ranked.select("phrase_id", least.alias("least"), F.explode(words).alias("word")).select("phrase_id", "least", "word.term", "word.offset"), "words")
+        at = F.col("start") + F.col("offset")
+        expected = starts.join(wanted, "phrase_id").withColumn("place", F.explode(F.sequence(at - slack, at + slack)))
+        return lists.join(expected, ["doc_key", "term", "place"]).groupBy("doc_key", "phrase_id", "start", "least").agg(
+            F.count_distinct("offset").alias("found")).where("found >= least").select("doc_key", "phrase_id", "start")
+
+    if least_share >= 1:
+        # The lists of the two rarest words alone rule out most starts, before those of common words are read.
+        two = F.slice("ranked", 1, 2)
+        rare = stored(ranked.select(F.explode(two).alias("word")).select("word.term").distinct(), "rare-words")
+        starts = stored(confirmed(starts, postings.join(rare, "term"), two, F.size(two)), "starts")
+        documents = stored(starts.select("doc_key").distinct(), "documents")
+        postings = postings.join(documents, "doc_key", "left_semi")
+    return confirmed(starts, postings, F.col("ranked"), F.ceil(least_share * F.size("ranked"))).join(
+        ranked.select("phrase_id", F.size("ranked").alias("length")), "phrase_id")
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, slack: int = 0, least_share: float = 1.0) -> DataFrame:
@@ -81,20 +94,21 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, slack: int = 0, least_s
     items (ids in string order) and contaminated.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    phrases = stored(test_phrases(items), "phrases")
+    phrases = stored(test_phrases(items).withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
     vocabulary = stored(phrases.select(F.explode("phrase").alias("word")).distinct().union(
-        docs.sparkSession.range(1).select(F.lit(END).alias("word"))).select("word", F.xxhash64("word").alias("term")), "vocabulary")
+        docs.sparkSession.range(1).select(F.lit(END).alias("word"))).select("word", F.monotonically_increasing_id().alias("term")), "vocabulary")
     index = stored(positional_index(docs, vocabulary), "postings")
-    numbered = phrases.select(F.xxhash64("phrase").alias("phrase_id"), F.transform("phrase", lambda w: F.xxhash64(w)).alias("terms"), "items")
-    matches = stored(phrase_matches(index, numbered, slack, least_share), "matches")
+    in_order = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "word")).join(vocabulary, "word").groupBy("phrase_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("offset", "term"))), lambda word: word["term"]).alias("terms"))
+    matches = stored(phrase_matches(index, in_order, slack, least_share), "matches")
 
     end = F.col("start") + F.col("length")
     earlier = F.max(end).over(Window.partitionBy("doc_key").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1))
     new = F.greatest(end - F.greatest(F.col("start"), F.coalesce(earlier, F.lit(0))), F.lit(0))
     hit = matches.select("doc_key", "start", "length").distinct().withColumn("new", new).groupBy("doc_key").agg(F.sum("new").alias("n_hit"))
-    named = matches.select("doc_key", "phrase_id").distinct().join(numbered.select("phrase_id", F.explode("items").alias("item")), "phrase_id").groupBy(
+    named = matches.select("doc_key", "phrase_id").distinct().join(phrases.select("phrase_id", F.explode("items").alias("item")), "phrase_id").groupBy(
         "doc_key").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    lengths = index.where(F.col("term") == F.xxhash64(F.lit(END))).select("doc_id", "doc_key", F.col("place").cast("long").alias("n_words"))
+    lengths = index.join(vocabulary.where(F.col("word") == END), "term").select("doc_id", "doc_key", F.col("place").cast("long").alias("n_words"))
     found = lengths.join(hit.join(named, "doc_key"), "doc_key", "left")
     return found.select("doc_id", "doc_key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),

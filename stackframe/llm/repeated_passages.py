@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from stackframe.llm.text import WORD, grams, hash_words, mix, text_slices
 REPEAT_WORDS = 13
 #: Any window of REPEAT_WORDS words covers one whole block of its document.
 BLOCK_WORDS = (REPEAT_WORDS + 1) // 2
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_500_000
 
 _PACKED = "part int, settled boolean, doc_ids binary, text_keys binary, rows binary, places binary, hashes binary, marks binary"
 _FOUND = "doc_id long, text_key long, places array<int>"
@@ -139,13 +140,15 @@ def _extend(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, keys = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            hits = batch.column(3)
+            hits = pc.fill_null(batch.column(3), pa.scalar([], batch.column(3).type))
             for first, data, bounds in text_slices(batch.column(2), CHUNK_BYTES):
                 words, ends = hash_words(data, bounds)
                 hashes, word = grams(words, ends, REPEAT_WORDS)
                 if not len(hashes):
                     continue
                 own = hits.slice(first, len(bounds) - 1)
+                if not len(own.flatten()):
+                    continue
                 at = np.repeat(ends[:-1], np.diff(own.offsets.to_numpy())) + own.flatten().to_numpy()
                 near = np.zeros(len(words) + REPEAT_WORDS, np.int32)
                 np.add.at(near, np.maximum(at - (REPEAT_WORDS - BLOCK_WORDS), 0), 1)
@@ -220,7 +223,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     known = keyed.where("doc_id is not null")
     hits = known.select("doc_id", "text").mapInArrow(_probe(parts), _PACKED).repartition(parts, "part").mapInArrow(_match_blocks, _FOUND)
     gathered = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("hits"))
-    windows = keyed.join(gathered, "doc_id").select("doc_id", "text_key", "text", "hits").mapInArrow(_extend(parts), _PACKED)
+    # Both joins are outer joins of the same texts, so that Spark shuffles those once.
+    windows = keyed.join(gathered, "doc_id", "left").select("doc_id", "text_key", "text", "hits").mapInArrow(_extend(parts), _PACKED)
     repeated = windows.repartition(parts, "part").mapInArrow(_match_windows, _FOUND)
     per_text = repeated.groupBy("doc_id", "text_key").agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("places"))
     per_doc = per_text.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "places")).alias("found"))

@@ -108,7 +108,8 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray = WORD_KI
         return np.zeros(0, np.uint64), word_bounds
     first = starts[0]
     lengths = np.diff(np.append(starts, len(data)))
-    place = np.arange(len(data) - first) - np.repeat(starts - first, lengths)
+    place = np.arange(len(data) - first, dtype=np.int32)
+    place -= np.repeat((starts - first).astype(np.int32), lengths)
     value = (data[first:].astype(np.uint64) + np.uint64(1)) * (kind[first:] != 0)
     value *= powers(int(lengths.max()))[place]
     return mix(np.add.reduceat(value, starts - first)), word_bounds
