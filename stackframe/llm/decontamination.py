@@ -60,7 +60,7 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slack: int = 0, least_s
     spread = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
     ranked = stored(spread.join(counts, "term", "left").groupBy("phrase_id").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("postings", F.lit(0)).alias("postings"), "offset", "term"))).alias("ranked")), "phrases")
-    rarest = F.filter("ranked", lambda word: word["postings"] > 0)[0]
+    rarest = F.get(F.filter("ranked", lambda word: word["postings"] > 0), F.lit(0))
     # The small tables are stored so that Spark knows their size and need not shuffle the index for them.
     first = stored(ranked.select("phrase_id", rarest["term"].alias("term"), rarest["offset"].alias("offset")), "rarest-words")
     starts = postings.join(first, "term").select("doc_key", "phrase_id", (F.col("place") - F.col("offset")).alias("start")).where(

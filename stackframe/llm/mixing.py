@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, size, schedule_of: Callable[[int, str | None],
 
     def training_time(at):
         demand = F.least(at / F.col("target"), F.lit(1.0)) * F.element_at("pieces", -1)["high"]
-        piece = F.filter("pieces", lambda p: demand <= p["high"])[0]
+        piece = F.get(F.filter("pieces", lambda p: demand <= p["high"]), F.lit(0))
         rest = demand - piece["low"]
         # The time at which the area under a straight line reaches `rest`, in the form that also holds for a flat line.
         root = F.sqrt(F.greatest(piece["weight"] * piece["weight"] + 2 * piece["slope"] * rest, F.lit(0.0)))

@@ -229,5 +229,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     per_text = repeated.groupBy("doc_id", "text_key").agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("places"))
     per_doc = per_text.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "places")).alias("found"))
     joined = keyed.join(per_doc, "doc_id", "left").select("doc_id", "text", F.coalesce(
-        F.filter("found", lambda f: f["text_key"] == F.col("text_key"))[0]["places"], F.array().cast("array<int>")).alias("places"))
+        F.get(F.filter("found", lambda f: f["text_key"] == F.col("text_key")), F.lit(0))["places"], F.array().cast("array<int>")).alias("places"))
     return joined.mapInArrow(_cut, "doc_id long, repeats array<struct<start:int,end:int>>, n_words long, n_removed long, kept_text string")
