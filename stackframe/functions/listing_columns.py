@@ -58,7 +58,7 @@ def rooms(beds: Column, baths: Column) -> Column:
 
 
 def room_price_columns(price: str = "price", beds: str = "bedrooms", baths: str = "bathrooms",
-                       bed_ratio_zero_fill: float | None = None) -> dict[str, Column]:
+                       bed_ratio_zero_fill: float | None = ZERO_DIVISOR_FILL) -> dict[str, Column]:
     """Room arithmetic, sentinel price ratios, price remainder and logs, as named columns."""
     p, b, ba = F.col(price), F.col(beds), F.col(baths)
     r = rooms(b, ba)

@@ -4,16 +4,13 @@ Fits run on executors (MLlib's k-means||); only the centroids reach the driver.
 Models are saved and assignments always come from the reloaded model, so every job
 that labels rows later uses exactly the same centroids.
 
-Stopping rule: a fit stops when the centres' total squared move in one iteration is at
-most ``1e-4`` times the mean per-feature variance of the fitted points (the usual
-relative tolerance of k-means), or after 300 iterations. MLlib tests each centre
-against an absolute distance, so the tolerance is measured first (one aggregate) and
-split evenly over the k centres, which makes MLlib's test at least as strict.
+A fit goes on until no centre moves, so each centre is the mean of the points it holds.
+One that reaches the limit of iterations first is reported in the log.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,35 +22,26 @@ from pyspark.sql import functions as F
 from stackframe.operators.folds import sample_by_key
 from stackframe.session import cut_lineage
 
-RELATIVE_TOL = 1e-4
-MAX_ITER = 300
+MAX_ITER = 3000
 
-
-def mean_variance(rows: DataFrame, inputs: list[str], standardise: bool) -> float:
-    """Mean population variance of the fitted features (1 after standardising)."""
-    if standardise:
-        return 1.0
-    row = rows.agg(*[F.var_pop(c).alias(c) for c in inputs]).first()
-    values = [row[c] for c in inputs if row[c] is not None]
-    return sum(values) / len(values) if values else 0.0
+log = logging.getLogger(__name__)
 
 
-def kmeans_pipeline(inputs: list[str], k: int, seed: int, standardise: bool, prediction: str,
-                    variance: float = 1.0) -> Pipeline:
+def kmeans_pipeline(inputs: list[str], k: int, seed: int, standardise: bool, prediction: str) -> Pipeline:
     stages = [VectorAssembler(inputCols=inputs, outputCol="_xyz", handleInvalid="keep")]
     features = "_xyz"
     if standardise:
         stages.append(StandardScaler(inputCol="_xyz", outputCol="_zs", withMean=True, withStd=True))
         features = "_zs"
-    # Per-centre distance whose square, summed over k centres, is the relative tolerance.
-    tol = math.sqrt(RELATIVE_TOL * variance / k) if variance > 0 else 1e-12
     stages.append(KMeans(featuresCol=features, predictionCol=prediction, k=k, seed=seed,
-                         maxIter=MAX_ITER, tol=tol, initMode="k-means||"))
+                         maxIter=MAX_ITER, tol=0.0, initMode="k-means||"))
     return Pipeline(stages=stages)
 
 
 def fit_and_save(pipeline: Pipeline, rows: DataFrame, path: str) -> PipelineModel:
     model = pipeline.fit(rows)
+    if model.stages[-1].summary.numIter >= MAX_ITER:
+        log.warning("k-means stopped after %d iterations while its centres still moved", MAX_ITER)
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 
@@ -80,10 +68,9 @@ def geo_cluster_models(listings: DataFrame, base_path: str, sizes: tuple[int, ..
     train = listings.filter((F.col("split") == "train") & F.col("latitude").isNotNull()
                             & F.col("longitude").isNotNull())
     sample = cut_lineage(sample_by_key(train, fraction, seed).select(*GEO_INPUTS))
-    variance = mean_variance(sample, GEO_INPUTS, standardise=False)
 
     def fit(k: int) -> PipelineModel:
-        pipe = kmeans_pipeline(GEO_INPUTS, k, seed, False, f"geo_cluster_{k}", variance)
+        pipe = kmeans_pipeline(GEO_INPUTS, k, seed, False, f"geo_cluster_{k}")
         return fit_and_save(pipe, sample, f"{base_path}/k{k}")
 
     with ThreadPoolExecutor(max_workers=max(1, len(sizes))) as pool:

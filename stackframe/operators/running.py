@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackframe.session import cut_lineage
+
 DEFAULT_BUCKETS = 64
 
 
@@ -81,9 +83,11 @@ def sorted_index(df: DataFrame, order: list[Column], out: str = "index") -> Data
 
     The sort range-partitions the rows; ``monotonically_increasing_id`` then numbers
     rows in sorted order inside each partition, and each partition's offset is the
-    count of rows in earlier partitions (a table with one row per partition).
+    count of rows in earlier partitions (a table with one row per partition). The
+    numbered rows are written once, since sorting them again could cut the partitions
+    elsewhere than where they were counted.
     """
-    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ranked = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     ranked = ranked.withColumns({"_pid": F.shiftright(F.col("_mid"), 33),
                                  "_row": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

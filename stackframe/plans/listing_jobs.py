@@ -40,7 +40,7 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deterministic 5-fold assignment (seed 2017); test rows get -1."""
-    return listings_with_folds(spark, data_dir).select("listing_id", "split", "fold")
+    return listings_with_folds(spark, data_dir, []).select("listing_id", "split", "fold")
 
 
 def sample_listings(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -529,7 +529,7 @@ def current_listings_stream(spark: SparkSession, data_dir: str, table_dir: str |
     from stackframe.streaming.listings_stream import read_current_table, start_current_listings
 
     table_dir = table_dir or scratch_path(spark, "current-listings")
-    start_current_listings(spark, data_dir, table_dir, file_glob="listings.parquet").awaitTermination()
+    start_current_listings(spark, table_path(data_dir, "listings"), table_dir).awaitTermination()
     return read_current_table(spark, table_dir).select(*STREAM_COLUMNS)
 
 

@@ -351,5 +351,5 @@ def photo_measures_stream(spark: SparkSession, data_dir: str, table_dir: str | N
     from stackframe.streaming.photo_stream import read_measures, start_photo_measures
 
     table_dir = table_dir or scratch_path(spark, "photo-measures-stream")
-    start_photo_measures(spark, data_dir, table_dir, file_glob="photo_scan.parquet").awaitTermination()
+    start_photo_measures(spark, table_path(data_dir, "photo_scan"), table_dir).awaitTermination()
     return read_measures(spark, table_dir).select(*STREAM_COLUMNS)

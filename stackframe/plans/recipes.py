@@ -185,7 +185,7 @@ TREE_PRESETS["f1"] = TreePreset()
 TREE_PRESETS["f2"] = replace(TREE_PRESETS["f1"], address=True)
 TREE_PRESETS["f3"] = replace(TREE_PRESETS["f2"], weekday=True, rooms=True, count_cap=10)
 TREE_PRESETS["f4"] = replace(TREE_PRESETS["f3"], count_cap=100_000, manager_stats=_F4_MANAGER)
-TREE_PRESETS["f4a"] = replace(TREE_PRESETS["f3"], manager_stats=("quality", "means"), fixed_tags=True)
+TREE_PRESETS["f4a"] = replace(TREE_PRESETS["f3"], manager_stats=("quality", "room_means"), fixed_tags=True)
 TREE_PRESETS["f4b"] = replace(TREE_PRESETS["f4"], manager_stats=_F4B, building_stats=_F4B)
 TREE_PRESETS["f4c"] = replace(TREE_PRESETS["f4b"], manager_stats=_F4C_MANAGER)
 TREE_PRESETS["f5"] = replace(TREE_PRESETS["f4c"], history=True)
@@ -201,6 +201,8 @@ def _stat_spec(names: tuple[str, ...], manager: bool) -> tuple[list, Callable[[s
         stats.append(class_counts())
     if "means" in names:
         stats.append(class_means({m: F.col(m) for m in RAW_MEAN_MEASURES}))
+    if "room_means" in names:
+        stats.append(class_means({m: F.col(m) for m in ("bedrooms", "bathrooms", "rooms", "price")}))
     if "log_means" in names:
         stats.append(class_means({m: F.col(m) for m in MEAN_MEASURES}))
     if "ranges" in names:
@@ -240,7 +242,7 @@ def tree_features(spark: SparkSession, data_dir: str, preset: TreePreset) -> Dat
     if preset.address:
         row_numbers += ["has_st_num", "valid_addr_suffix"]
     if preset.rooms:
-        row_numbers += [c for c in lc.room_price_columns() if c != "price_mod_100"]
+        row_numbers += [c for c in lc.room_price_columns() if c not in ("price_mod_100", "log_price", "log_price_per_room")]
     if preset.price_remainder:
         row_numbers.append("price_mod_100")
     head = base.select(KEY, "split", "label", "fold", *RAW_NUMBERS, F.col(KEY).cast("double").alias("listing_id_value"),
@@ -263,7 +265,7 @@ def tree_features(spark: SparkSession, data_dir: str, preset: TreePreset) -> Dat
         specs.append((entity, prefix, stats, keep))
     stat_blocks, stats = _stat_blocks(base, specs, preset.n_folds)
     blocks += stat_blocks
-    counted = CATEGORIES + (geo if preset.geo_counts else [])
+    counted = CATEGORIES + (["disp_addr_suffix"] if preset.address else []) + (geo if preset.geo_counts else [])
     if preset.count_cap is not None:
         blocks.append(encoders.count_encode(base.select(KEY, *counted), KEY, counted, preset.count_cap))
     coded = CATEGORIES + (["disp_addr_suffix"] if preset.address else [])

@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def local_session(app_name: str = "stackframe", cores: str = "*", shuffle_partitions: int = 8,
@@ -28,6 +29,7 @@ def local_session(app_name: str = "stackframe", cores: str = "*", shuffle_partit
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark, checkpoint_dir)
@@ -39,8 +41,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the session's checkpoint folder.
 
     The folder named by ``spark.checkpoint.dir`` wins; ``fallback`` is used only when it
-    is unset, and without either the session's table folder (``spark.sql.warehouse.dir``,
-    shared storage on a cluster) holds a ``_checkpoints`` folder.
+    is unset. Without either, a local session uses a ``_checkpoints`` folder beside its tables,
+    and any other raises, since its executors may not share that folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,7 +52,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     target = configured or fallback
     if target is None:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder for checkpoints")
         target = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(target)
@@ -70,6 +72,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
+    """Read a Parquet table, a folder of files or a single file, as a stream of its files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    folder, name = os.path.split(path.rstrip("/"))
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and os.path.basename(files[0]) == name:
+        # A stream reads folders only.
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")

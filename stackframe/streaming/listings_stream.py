@@ -15,21 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stackframe.session import stream_table
 from stackframe.sources.listings import LISTINGS_SCHEMA, current_listings, latest_versions, quarantined_listings
 
 
 def start_current_listings(spark: SparkSession, feed_path: str, table_dir: str,
-                           max_files_per_batch: int | None = None, available_now: bool = True,
-                           file_glob: str | None = None) -> StreamingQuery:
-    """Start the upsert stream from the Parquet feed files in the folder ``feed_path``
-    (only names matching ``file_glob``, if given) into ``table_dir``; the checkpoint is
+                           max_files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the upsert stream from the Parquet feed at ``feed_path`` (a folder of
+    files or a single file) into ``table_dir``; the checkpoint is
     ``table_dir/_checkpoint``."""
-    reader = spark.readStream.schema(LISTINGS_SCHEMA)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    latest = latest_versions(reader.parquet(feed_path))
+    latest = latest_versions(stream_table(spark, feed_path, LISTINGS_SCHEMA, max_files_per_batch))
     changes = f"{table_dir}/changes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -143,3 +143,9 @@ def test_incremental_is_idempotent(spark, sf_small, tmp_path):
     second = pj.append_new_measures(spark, stored, scan)
     merged = pj.incremental_photo_measures(spark, sf_small)
     assert second == 0 and first == merged.filter(F.col("source") == "new").count()
+
+
+def test_pixels_are_dropped_before_any_shuffle(spark, sf_small):
+    plan = pj.extract_photo_measures(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    above, _, below = plan.partition("MapInArrow")
+    assert "Exchange" in above and "Exchange" not in below and "Sort" not in below

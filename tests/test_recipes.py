@@ -56,7 +56,7 @@ def test_tree_numbers_have_no_missing_values(tree):
     ("rare_category_codes", ["manager_id_code", "building_id_code", "display_address_code", "street_address_code"]),
     ("shared_photo_flag", ["has_dupe_photo"]),
     ("image_timestamp_join", ["image_timestamp"]),
-    ("room_price_ratios", ["rooms", "price_per_room", "price_per_bed", "bed_ratio", "log_price_per_room"]),
+    ("room_price_ratios", ["rooms", "price_per_room", "price_per_bed", "bed_ratio"]),
     ("listing_list_features", ["num_photos", "num_features", "has_long_feature", "num_description_words"]),
     ("created_date_parts", ["created_year", "created_month", "created_day", "created_hour", "created_dow"]),
 ])

@@ -68,3 +68,13 @@ def test_registered_stream_queries_match_batch(spark, sf_small):
     got = lj.current_listings_stream(spark, sf_small)
     want = lj.current(spark, sf_small, ["price", "manager_id", "building_id"]).select(*lj.STREAM_COLUMNS)
     _same(got, want)
+
+
+def test_stream_jobs_read_tables_that_are_folders(spark, sf_small, tmp_path):
+    for name in ("listings", "photo_scan"):
+        table = pq.read_table(os.path.join(sf_small, f"{name}.parquet")).slice(0, 130)
+        _write_chunks(table, str(tmp_path / f"{name}.parquet"), np.array_split(np.arange(130), 2), 0)
+    here = str(tmp_path)
+    _same(lj.current_listings_stream(spark, here),
+          lj.current(spark, here, ["price", "manager_id", "building_id"]).select(*lj.STREAM_COLUMNS))
+    _same(pj.photo_measures_stream(spark, here), pj.extract_photo_measures(spark, here).select(*pj.STREAM_COLUMNS))
