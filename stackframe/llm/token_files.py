@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stackframe.llm.text import text_slices
+
 BLOCK_BYTES = 1_000_000
 DICTIONARY_BYTES = 64_000
 #: The dictionary serves short documents; it is trained on at most this many, of at most this length.
 DICTIONARY_DOCUMENTS, DICTIONARY_TEXT_CHARS = 2_000, 20_000
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 1_000_000
+ENCODED_AT_ONCE = 50_000
+#: Bytes of text that are encoded together; one text may be longer.
+SLICE_BYTES = 8_000_000
 
 BLOCKS = ("shard int, start_in_shard long, doc_ids array<long>, token_counts array<int>, offsets array<long>, "
           "payload binary, id_bytes int, dictionary_hash string")
@@ -55,7 +61,19 @@ class WordEncoder:
         probe = "It's a word,\n and  another-one\t1234 été. "
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         self.by_word = whole == [i for w in probe.split() for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
-        self.known: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Known words are numbered; word k has the ids from ``ends[k]`` to ``ends[k + 1]``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def learn(self, words: list[str]) -> None:
+        for k in range(0, len(words), ENCODED_AT_ONCE):
+            for word, found in zip(words[k : k + ENCODED_AT_ONCE], self.tokenizer.encode_batch_fast(words[k : k + ENCODED_AT_ONCE], add_special_tokens=False), strict=True):
+                self.known[word] = len(self.known)
+                self.ids.extend(found.ids)
+                self.ends.append(len(self.ids))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text in it."""
@@ -67,17 +85,16 @@ class WordEncoder:
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        own = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, own), np.int64, len(own))
-        flat = np.concatenate(own) if own else np.zeros(0, np.uint32)
+            self.forget()
+        self.learn([w for w in words if w not in self.known])
+        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        flat, ends_of = np.array(self.ids, np.uint32), np.array(self.ends)
+        begins, sizes = ends_of[number], ends_of[number + 1] - ends_of[number]
         index = coded.indices.to_numpy()
         lengths = sizes[index]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
-        ids = flat[np.arange(total) + np.repeat((np.cumsum(sizes) - sizes)[index] - ends + lengths, lengths)]
+        ids = flat[np.arange(total) + np.repeat(begins[index] - ends + lengths, lengths)]
         word_bounds = parts.offsets.to_numpy().astype(np.int64)
         return ids, np.append(0, ends)[word_bounds - word_bounds[0]]
 
@@ -89,11 +106,11 @@ def encoder(tokenizer_file: str) -> WordEncoder:
     return _encoders[tokenizer_file]
 
 
-def _documents(texts: pa.Array, tokenizer_file: str, end_id: int, most: int = 500) -> Iterator[np.ndarray]:
+def _documents(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[np.ndarray]:
     """The ids of every text, with the end id, in the type they are stored in."""
     code = encoder(tokenizer_file)
-    for k in range(0, len(texts), most):
-        ids, bounds = code.encode(texts.slice(k, most))
+    for row, _, cuts in text_slices(texts, SLICE_BYTES):
+        ids, bounds = code.encode(texts.slice(row, len(cuts) - 1))
         for a, b in zip(bounds, bounds[1:], strict=False):
             yield np.append(ids[a:b], np.uint32(end_id)).astype(code.id_type)
 
