@@ -3,7 +3,8 @@
 Word counts cover every training document. The most frequent words form the network's vocabulary,
 split into classes so that a prediction costs two small softmaxes; any other word is first
 predicted as "other" and then by its count. The network is trained in NumPy by truncated
-back-propagation on a bounded sample of training documents. Scoring reads each text once, many
+back-propagation: first on a few documents, then by every task on its own part of a fixed share
+of the corpus, from the same start; the mean of all tasks' weights is the model. Scoring reads each text once, many
 texts side by side, and carries the state from window to window to the end of the text.
 
 Scale: a bounded table of frequent words goes to every task. Only words outside it are joined with
@@ -30,7 +31,11 @@ FREQUENT_WORDS = 2**18
 CLASSES, CLASS_WORDS = 32, 32
 END, OTHER = 0, 1
 HIDDEN, WINDOW = 24, 16
-TRAINING_DOCUMENTS, TRAINING_STREAMS, EPOCHS, RATE = 3_000, 64, 2, 4e-3
+TRAINING_STREAMS, RATE = 64, 4e-3
+#: The first training, which gives all tasks the same start.
+FIRST_DOCUMENTS, FIRST_EPOCHS = 3_000, 2
+#: One in so many training documents, at any corpus size, goes on to train the network.
+TRAINED_SHARE, LATER_RATE = 4, 1e-3
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -158,15 +163,15 @@ class RecurrentModel:
         out[order] = total
         return out
 
-    def train(self, texts: list[np.ndarray]) -> None:
+    def train(self, texts: list[np.ndarray], epochs: int, rate: float) -> None:
         """Truncated back-propagation: gradients stop at a window's edge, the state goes on."""
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        # Streams of whole texts; the end of one text starts the next with an empty state.
-        streams = [np.concatenate([np.append(t, END) for t in texts[k::TRAINING_STREAMS]] or [np.zeros(1, int)]) for k in range(min(TRAINING_STREAMS, len(texts)))]
-        length = min(map(len, streams), default=0)
-        grid = np.stack([s[:length] for s in streams], 1).astype(np.int64) if length else np.zeros((0, 1), np.int64)
+        # All texts with their ends in a row, cut into streams of equal length; every text starts with an empty state.
+        row = np.concatenate([np.append(t, END) for t in texts] or [np.zeros(0)]).astype(np.int64)
+        streams = min(TRAINING_STREAMS, max(1, len(row) // WINDOW))
+        grid = np.append(row, np.full(-len(row) % streams, END)).reshape(streams, -1).T
         count = 0
-        for _ in range(EPOCHS):
+        for _ in range(epochs):
             state, previous = np.zeros((grid.shape[1], HIDDEN), np.float32), np.full(grid.shape[1], END)
             for at in range(0, len(grid), WINDOW):
                 window, kept = grid[at : at + WINDOW], []
@@ -195,7 +200,41 @@ class RecurrentModel:
                     slope /= window.size
                     m += 0.1 * (slope - m)
                     v += 0.01 * (slope * slope - v)
-                    self.weights[name] -= RATE * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.99**count)) + 1e-6)
+                    self.weights[name] -= rate * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.99**count)) + 1e-6)
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> list[np.ndarray]:
+    found = []
+    for _, data, bounds in text_slices(texts):
+        hashes, ends = hash_words(data, bounds, lower=True)
+        found += np.split(vocabulary.encode(hashes), ends[1:-1])
+    return found
+
+
+def train_on_corpus(model: RecurrentModel, training: DataFrame, vocabulary: Vocabulary) -> None:
+    """Go on training over a fixed share of all documents, each task from the same start, and take the mean by words read.
+
+    Only one mean per weight reaches the driver, whatever the number of tasks.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, read = {k: v.copy() for k, v in model.weights.items()}, 0
+        for batch in batches:
+            for first, _, bounds in text_slices(batch.column(0), 8_000_000):
+                texts = _encoded(batch.column(0).slice(first, len(bounds) - 1), vocabulary)
+                read += sum(map(len, texts)) + len(texts)
+                model.train(texts, 1, LATER_RATE)
+        if read:
+            moved = np.concatenate([(v - start[k]).ravel() for k, v in model.weights.items()]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(moved))), pa.array(moved * read), pa.array(np.full(len(moved), read))], ["weight", "moved", "read"])
+        model.weights = start
+
+    share = training.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(TRAINED_SHARE)) == 0).select("text")
+    means = share.mapInArrow(run, "weight long, moved double, read long").groupBy("weight").agg((F.sum("moved") / F.sum("read")).alias("moved")).toArrow()
+    if means.num_rows:
+        moved, at = means.sort_by("weight")["moved"].to_numpy(), 0
+        for name, own in model.weights.items():
+            model.weights[name] = own + moved[at : at + own.size].reshape(own.shape).astype(np.float32)
+            at += own.size
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -220,13 +259,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     named = seen[: CLASSES * CLASS_WORDS - 2]
     others = train_tokens - n_texts - int(named.sum())
     model = RecurrentModel(np.concatenate([[n_texts, others], named, np.zeros(CLASSES * CLASS_WORDS - 2 - len(named))]))
-    sample = training.select("doc_id", F.xxhash64("doc_id").alias("place")).orderBy("place", "doc_id").limit(TRAINING_DOCUMENTS).distinct()
+    sample = training.select("doc_id", F.xxhash64("doc_id").alias("place")).orderBy("place", "doc_id").limit(FIRST_DOCUMENTS).distinct()
     texts = training.select("doc_id", "text").join(sample, "doc_id").orderBy("place", "text").select("text").toArrow()["text"].combine_chunks() if n_texts else pa.array([], pa.string())
-    encoded = []
-    for _, data, bounds in text_slices(texts):
-        hashes, ends = hash_words(data, bounds, lower=True)
-        encoded += np.split(vocabulary.encode(hashes), ends[1:-1])
-    model.train(encoded)
+    model.train(_encoded(texts, vocabulary), FIRST_EPOCHS, RATE)
+    train_on_corpus(model, training, vocabulary)
     log_total = float(np.log10(train_tokens + distinct + 1))
     end_log = float(np.log10(n_texts + 1))
     # A word that the network calls "other" is told apart by its count; one more stands for all unseen words.
