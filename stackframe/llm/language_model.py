@@ -31,11 +31,11 @@ FREQUENT_WORDS = 2**18
 CLASSES, CLASS_WORDS = 32, 32
 END, OTHER = 0, 1
 HIDDEN, WINDOW = 24, 16
-TRAINING_STREAMS, RATE = 64, 4e-3
-#: The first training, which gives all tasks the same start.
-FIRST_DOCUMENTS, FIRST_EPOCHS = 3_000, 2
+RATE = 4e-3
+#: The first training, which gives all tasks the same start: documents, passes, and texts read side by side.
+FIRST_DOCUMENTS, FIRST_EPOCHS, FIRST_STREAMS = 3_000, 2, 64
 #: One in so many training documents, at any corpus size, goes on to train the network.
-TRAINED_SHARE, LATER_RATE = 4, 1e-3
+TRAINED_SHARE, LATER_RATE, LATER_STREAMS = 4, 2e-3, 512
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -163,12 +163,12 @@ class RecurrentModel:
         out[order] = total
         return out
 
-    def train(self, texts: list[np.ndarray], epochs: int, rate: float) -> None:
+    def train(self, texts: list[np.ndarray], epochs: int, rate: float, most_streams: int) -> None:
         """Truncated back-propagation: gradients stop at a window's edge, the state goes on."""
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         # All texts with their ends in a row, cut into streams of equal length; every text starts with an empty state.
         row = np.concatenate([np.append(t, END) for t in texts] or [np.zeros(0)]).astype(np.int64)
-        streams = min(TRAINING_STREAMS, max(1, len(row) // WINDOW))
+        streams = min(most_streams, max(1, len(row) // WINDOW))
         grid = np.append(row, np.full(-len(row) % streams, END)).reshape(streams, -1).T
         count = 0
         for _ in range(epochs):
@@ -222,7 +222,7 @@ def train_on_corpus(model: RecurrentModel, training: DataFrame, vocabulary: Voca
             for first, _, bounds in text_slices(batch.column(0), 8_000_000):
                 texts = _encoded(batch.column(0).slice(first, len(bounds) - 1), vocabulary)
                 read += sum(map(len, texts)) + len(texts)
-                model.train(texts, 1, LATER_RATE)
+                model.train(texts, 1, LATER_RATE, LATER_STREAMS)
         if read:
             moved = np.concatenate([(v - start[k]).ravel() for k, v in model.weights.items()]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(moved))), pa.array(moved * read), pa.array(np.full(len(moved), read))], ["weight", "moved", "read"])
@@ -261,7 +261,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     model = RecurrentModel(np.concatenate([[n_texts, others], named, np.zeros(CLASSES * CLASS_WORDS - 2 - len(named))]))
     sample = training.select("doc_id", F.xxhash64("doc_id").alias("place")).orderBy("place", "doc_id").limit(FIRST_DOCUMENTS).distinct()
     texts = training.select("doc_id", "text").join(sample, "doc_id").orderBy("place", "text").select("text").toArrow()["text"].combine_chunks() if n_texts else pa.array([], pa.string())
-    model.train(_encoded(texts, vocabulary), FIRST_EPOCHS, RATE)
+    model.train(_encoded(texts, vocabulary), FIRST_EPOCHS, RATE, FIRST_STREAMS)
     train_on_corpus(model, training, vocabulary)
     log_total = float(np.log10(train_tokens + distinct + 1))
     end_log = float(np.log10(n_texts + 1))
