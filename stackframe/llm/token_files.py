@@ -34,20 +34,20 @@ BLOCK_BYTES = 1_000_000
 DICTIONARY_BYTES = 64_000
 #: The dictionary serves short documents; it is trained on at most this many, of at most this length.
 DICTIONARY_DOCUMENTS, DICTIONARY_TEXT_CHARS = 2_000, 20_000
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
-ENCODED_AT_ONCE = 50_000
+#: Words whose ids a task remembers, and new words that are encoded together.
+REMEMBERED_WORDS, JOINED_WORDS = 1_000_000, 2_000
 #: Bytes of text that are encoded together; one text may be longer.
 SLICE_BYTES = 8_000_000
 
 BLOCKS = ("shard int, start_in_shard long, doc_ids array<long>, token_counts array<int>, offsets array<long>, "
           "payload binary, id_bytes int, dictionary_hash string")
-_SPACES = r"[ \t\n\x0b\x0c\r]+"
+#: A full stop or comma after a letter is a word of its own, so that words known without it need not be encoded again.
+_LAST_MARK, _APART = r"([a-z])([.,]\s)", r"\1 \2"
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Encode texts with a tokenizer that drops white space and never joins what it separates.
+    """Encode texts with a tokenizer that drops white space, never joins what it separates, and parts letters from stops.
 
     For such a tokenizer the ids of a text are those of its words in turn, so each distinct word is
     encoded once. The check on the tokenizer's own definition is made when it is loaded.
@@ -58,22 +58,47 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.id_type = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 2**16 else np.dtype("<u4")
-        probe = "It's a word,\n and  another-one\t1234 été. "
+        probe = "It's a word,\n and  another-one\t1234 été. A stop. "
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
-        self.by_word = whole == [i for w in probe.split() for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
+        words = self._split(pa.array([probe])).flatten().to_pylist()
+        self.by_word = whole == [i for w in words for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
+        self.mark, self.mark_id = self._find_mark(words)
         self.forget()
 
+    @staticmethod
+    def _split(texts: pa.Array) -> pa.Array:
+        return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _LAST_MARK, _APART))
+
+    def _find_mark(self, words: list[str]) -> tuple[str, int]:
+        """A special token that leaves the words around it as they are, and its id; empty if there is none."""
+        apart = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            if self.tokenizer.encode(token.content.join([*words, ""]), add_special_tokens=False).ids == [i for ids in apart for i in [*ids, number]]:
+                return token.content, number
+        return "", -1
+
     def forget(self) -> None:
         """Known words are numbered; word k has the ids from ``ends[k]`` to ``ends[k + 1]``."""
         self.known: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
     def learn(self, words: list[str]) -> None:
-        for k in range(0, len(words), ENCODED_AT_ONCE):
-            for word, found in zip(words[k : k + ENCODED_AT_ONCE], self.tokenizer.encode_batch_fast(words[k : k + ENCODED_AT_ONCE], add_special_tokens=False), strict=True):
-                self.known[word] = len(self.known)
-                self.ids.extend(found.ids)
-                self.ends.append(len(self.ids))
+        """Encode new words, many in one string with a special token between them, which costs less than one by one."""
+        plain = [w for w in words if self.mark and self.mark not in w]
+        for k in range(0, len(plain), JOINED_WORDS):
+            some = plain[k : k + JOINED_WORDS]
+            found = self.tokenizer.encode_batch_fast([self.mark.join([*some, ""])], add_special_tokens=False)[0]
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(ids == self.mark_id)
+            self._add(some, ids[ids != self.mark_id], ends - np.arange(len(ends)))
+        for word in words if not self.mark else [w for w in words if self.mark in w]:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+            self._add([word], ids, np.array([len(ids)]))
+
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.ends.frombytes((ends.astype(np.int64) + len(self.ids)).tobytes())
+        self.ids.frombytes(ids.tobytes())
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text in it."""
@@ -81,7 +106,7 @@ class WordEncoder:
         if not self.by_word:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.fromiter((i for ids in found for i in ids), np.uint32), np.cumsum([0, *map(len, found)])
-        parts = pc.split_pattern_regex(texts, _SPACES)
+        parts = self._split(texts)
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
@@ -116,8 +141,14 @@ def _documents(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[np
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int) -> bytes:
-    """A zstandard dictionary from a bounded, repeatable sample of short documents; empty if they are too few."""
-    short = docs.where(F.length("text").between(1, DICTIONARY_TEXT_CHARS)).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    """A zstandard dictionary from a bounded, repeatable sample of short documents; empty if they are too few.
+
+    Tasks send the driver only documents of a share that holds a few times the sample, however many tasks there are.
+    """
+    share = min(1.0, 4 * DICTIONARY_DOCUMENTS / max(1, docs.count()))
+    place = F.xxhash64("doc_id")
+    short = docs.where((F.abs(place % 1_000_000) < 1_000_000 * share) & F.length("text").between(1, DICTIONARY_TEXT_CHARS)).orderBy(
+        place, "doc_id", F.xxhash64("text"))
     texts = pa.array([r.text for r in short.select("text").limit(DICTIONARY_DOCUMENTS).collect()], pa.string())
     samples = [ids.tobytes() for ids in _documents(texts, tokenizer_file, end_id)]
     try:
