@@ -19,8 +19,8 @@ from stackframe.operators.target_stats import (
     add_out_of_fold_stats, class_counts, class_likelihood, class_means, class_ranges, class_stddevs,
 )
 from stackframe.session import scratch_path, table_path
-from stackframe.sources.listings import CURRENT_LISTINGS_CTE, load_current_listings
-from stackframe.sources.side_tables import read_image_times
+from stackframe.sources.listings import CURRENT_LISTINGS_CTE, column_json_rows, current_listings, load_current_listings
+from stackframe.sources.side_tables import image_times_from_csv, read_image_times
 
 
 def listings_with_folds(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
@@ -38,6 +38,21 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir)
 
 
+def _feed_files(spark: SparkSession, data_dir: str, ending: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "feed_files")).filter(F.col("file_name").endswith(ending))
+
+
+def listings_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings of a partner's feed that arrives as column-oriented JSON files."""
+    rows = column_json_rows(_feed_files(spark, data_dir, ".json"))
+    return current_listings(rows.filter("listing_id is not null"))
+
+
+def image_times_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's photo-folder time, from the partner's CSV files."""
+    return image_times_from_csv(_feed_files(spark, data_dir, ".csv"))
+
+
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deterministic 5-fold assignment (seed 2017); test rows get -1."""
     return listings_with_folds(spark, data_dir, []).select("listing_id", "split", "fold")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stackframe.functions.listing_columns import parse_created
+from stackframe.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -68,13 +69,36 @@ def read_column_json(spark: SparkSession, path: str, schema: T.StructType = LIST
     (such as the label of unlabelled rows) are null.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("value"))
-    columns = files.select("_file", F.explode(F.from_json("value", "map<string, map<string, string>>"))
-                           .alias("_column", "_cells"))
-    cells = columns.select("_file", "_column", F.explode("_cells").alias("_row", "_text"))
-    rows = cells.groupBy("_file", "_row").agg(
-        F.map_from_entries(F.collect_list(F.struct("_column", "_text"))).alias("_cells"))
-    return rows.select(*[_typed_cell(F.col("_cells")[f.name], f.dataType).alias(f.name) for f in schema.fields])
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    return column_json_rows(files, schema)
+
+
+def _json_object(text: Column) -> Column:
+    """The cells of a text that is one complete JSON object, else null (as for text after the object)."""
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string, map<string, string>>>")
+    return F.when(F.size(whole) == 1, whole[0])
+
+
+def column_json_rows(files: DataFrame, schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
+    """Rows of column-oriented JSON texts, given as ``file_name``, ``content`` and, if known, ``delivered_at``.
+
+    A row's label ties its cells together within its file. Absent cells and columns are null,
+    broken files give no rows (see :func:`broken_json_files`), and ``delivered_at`` becomes ``ingested_at``.
+    """
+    keys = ["file_name", *(c for c in ("delivered_at",) if c in files.columns)]
+    columns = files.select(*keys, F.explode(_json_object(F.col("content"))).alias("_column", "_cells"))
+    cells = columns.select(*keys, "_column", F.explode("_cells").alias("_row", "_text"))
+    rows = cells.groupBy(*keys, "_row").agg(*[
+        F.max(F.when(F.col("_column") == f.name, F.col("_text"))).alias(f.name) for f in schema.fields])
+    typed = {f.name: _typed_cell(F.col(f.name), f.dataType) for f in schema.fields}
+    if "delivered_at" in keys:
+        typed["ingested_at"] = F.col("delivered_at").cast("timestamp_ntz")
+    return rows.select(*[value.alias(name) for name, value in typed.items()])
+
+
+def broken_json_files(files: DataFrame) -> DataFrame:
+    """Names of the files whose text is not one complete JSON object."""
+    return files.filter(_json_object(F.col("content")).isNull()).select("file_name")
 
 
 def _typed_cell(text: Column, data_type: T.DataType) -> Column:
@@ -84,7 +108,10 @@ def _typed_cell(text: Column, data_type: T.DataType) -> Column:
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         millis = F.timestamp_add("MILLISECOND", text.cast("long"), epoch)
         return F.when(text.rlike(r"^-?[0-9]+$"), millis).otherwise(F.try_to_timestamp(text).cast("timestamp_ntz"))
-    return text.cast(data_type)
+    if isinstance(data_type, T.IntegralType):
+        # Whole numbers may be written as 2.0.
+        return F.coalesce(text.try_cast(data_type), text.try_cast("double").try_cast(data_type))
+    return text.try_cast(data_type)
 
 
 def label_code(level: Column) -> Column:
@@ -157,12 +184,24 @@ def load_current_listings(spark: SparkSession, path: str, columns: list[str] | N
 
 
 def write_current_listings(spark: SparkSession, feed_path: str, out_dir: str) -> dict:
-    """Clean the feed into ``out_dir/current`` and ``out_dir/quarantine``; return counts.
+    """Clean the feed at ``feed_path`` into tables under ``out_dir``, see :func:`write_listings`."""
+    return write_listings(read_listing_feed(spark, feed_path), out_dir)
+
+
+def write_feed_files(files: DataFrame, out_dir: str) -> dict:
+    """Clean listings delivered as JSON files; also writes the names of broken ones to ``out_dir/broken_files``."""
+    broken_json_files(files).write.mode("overwrite").parquet(f"{out_dir}/broken_files")
+    counts = {"files": files.count(), "broken_files": files.sparkSession.read.parquet(f"{out_dir}/broken_files").count()}
+    return counts | write_listings(cut_lineage(column_json_rows(files).filter("listing_id is not null")), out_dir)
+
+
+def write_listings(raw: DataFrame, out_dir: str) -> dict:
+    """Clean raw rows into ``out_dir/current`` and ``out_dir/quarantine``; return counts.
 
     The counts report rows read, rows dropped as repeats or superseded versions,
     rows quarantined and rows written.
     """
-    raw = read_listing_feed(spark, feed_path)
+    spark = raw.sparkSession
     current = current_listings(raw)
     current.write.mode("overwrite").parquet(f"{out_dir}/current")
     quarantined_listings(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 
 from stackframe.sources.listings import LISTINGS_SCHEMA, read_column_json, read_listing_feed
 
@@ -70,3 +71,42 @@ def test_label_first_csv_round_trip(spark, tmp_path):
     back = read_label_first_csv(spark, str(tmp_path / "m"), ["a", "b", "c"]).collect()
     want = sorted([(r[0] or 0, *r[1:]) for r in rows], key=repr)
     assert sorted([tuple(r) for r in back], key=repr) == want
+
+
+def test_feed_files_with_broken_ones(spark, tmp_path):
+    """Made-up files: two versions of a listing, a row without an id, an unknown label, and broken texts."""
+    from stackframe.sources.listings import write_feed_files
+
+    day = dt.datetime(2016, 5, 1)
+    good = '{"price":{"7":10,"x":5.5,"y":3,"z":1},"listing_id":{"x":1,"7":2,"z":4},"features":{"x":["a \\"b\\"","c\\u00e9"]},"interest_level":{"7":"low","z":"Low"}}'
+    later = '{"listing_id":{"x":1},"bedrooms":{"x":2.0},"interest_level":{"x":"high"}, "unknown":{"x":{}}}'
+    files = spark.createDataFrame([
+        ("a.json", day, good), ("a.json", day, good), ("b.json", day + dt.timedelta(1), later), ("c.json", day, good[:-1]),
+        ("d.json", day, good + " x"), ("e.json", day, good + "," + good), ("f.json", day, ""), ("g.json", day, None), ("h.json", day, "{}")],
+        "file_name string, delivered_at timestamp_ntz, content string")
+    report = write_feed_files(files, str(tmp_path))
+    assert report == {"files": 9, "broken_files": 5, "read": 4, "dropped": 1, "quarantined": 1, "written": 2}
+    rows = {r.listing_id: r for r in spark.read.parquet(f"{tmp_path}/current").collect()}
+    assert (rows[1].label, rows[1].bedrooms, rows[1].price, rows[1].features) == (2, 2, None, [])
+    assert (rows[2].label, rows[2].price, rows[2].split) == (0, 10.0, "train")
+    assert {r.file_name for r in spark.read.parquet(f"{tmp_path}/broken_files").collect()} == {f"{c}.json" for c in "cdefg"}
+
+
+def test_side_csv_lines(spark):
+    """Made-up lines: either order of columns, both line ends, repeated and unreadable values."""
+    from stackframe.sources.side_tables import image_times_from_csv, unreadable_csv_lines
+
+    files = spark.createDataFrame([("a.csv", "Listing_Id,time_stamp\n1,20\n1,20\n2,NA\n3,7\n"), ("b.csv", "time_stamp,Listing_Id\r\n10,1\r\n,4\r\n5,x"),
+                                   ("c.csv", "Listing_Id,time_stamp"), ("d.csv", ""), ("e.csv", None)], "file_name string, content string")
+    assert {tuple(r) for r in image_times_from_csv(files).collect()} == {(1, 10), (3, 7)}
+    assert {tuple(r) for r in unreadable_csv_lines(files).collect()} == {("a.csv", "2,NA"), ("b.csv", ",4"), ("b.csv", "5,x")}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_side_csv_matches_reference_sql(spark, sf_small, tables):
+    from stackframe.plans.listing_jobs import image_times_from_files
+    from stackframe.sources.side_tables import IMAGE_TIMES_FROM_CSV_SQL
+    from tests.compare import assert_same
+
+    folder = os.path.join(os.path.dirname(sf_small.rstrip("/")), tables)
+    assert assert_same(image_times_from_files(spark, folder), IMAGE_TIMES_FROM_CSV_SQL, folder, ["listing_id"]) > 0
