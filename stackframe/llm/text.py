@@ -30,6 +30,8 @@ _ALNUM = (_BYTES >= 128) | np.isin(_BYTES, np.frombuffer((ASCII_UPPER + ASCII_UP
 TOKEN_KINDS = np.where(IS_SPACE, 0, np.where(_ALNUM, 1, 2)).astype(np.uint8)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
+#: Bytes of text that are hashed together; one text may be longer.
+HASHED_BYTES = 400_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
 
@@ -94,7 +96,21 @@ def text_slices(column: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[
 
 def hash_words(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray = WORD_KINDS,
                lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of a slice. Returns the 64-bit hashes in order, and the bounds of each text in them."""
+    """Hash every word of a slice. Returns the 64-bit hashes in order, and the bounds of each text in them.
+
+    Works on a few whole texts at a time, since every byte takes some 30 bytes of memory meanwhile.
+    """
+    found, ends, row = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    while row < len(bounds) - 1:
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + HASHED_BYTES, "right")) - 1)
+        hashes, cuts = _hash_texts(data[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row], kinds, lower)
+        found.append(hashes)
+        ends.append(cuts[1:] + ends[-1][-1])
+        row = end
+    return np.concatenate(found), np.concatenate(ends)
+
+
+def _hash_texts(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     if lower:
         data = LOWER[data]
     kind = kinds[data]
@@ -110,7 +126,9 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray = WORD_KI
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(len(data) - first, dtype=np.int32)
     place -= np.repeat((starts - first).astype(np.int32), lengths)
-    value = (data[first:].astype(np.uint64) + np.uint64(1)) * (kind[first:] != 0)
+    value = data[first:].astype(np.uint64)
+    value += np.uint64(1)
+    value *= kind[first:] != 0
     value *= powers(int(lengths.max()))[place]
     return mix(np.add.reduceat(value, starts - first)), word_bounds
 
