@@ -97,21 +97,11 @@ def _probe(parts: int):
     return run
 
 
-def _all_entries(batches: Iterator[pa.RecordBatch], hash_type) -> Iterator[tuple]:
-    """Settled entries as they are, then all others of this task's part together."""
-    waiting: list[tuple] = []
-    for batch in batches:
-        for r in batch.to_pylist():
-            index = _unpack(r["rows"])
-            doc_id = _unpack(r["doc_ids"])[index]
-            key = np.frombuffer(r["text_keys"], np.int64)[index] if r["text_keys"] else np.zeros(len(index), np.int64)
-            place = _unpack(r["places"]).astype(np.int32)
-            if r["settled"]:
-                yield True, doc_id, key, place, None, None
-            else:
-                waiting.append((doc_id, key, place, np.frombuffer(r["hashes"], hash_type), np.unpackbits(np.frombuffer(r["marks"], np.uint8))[: 2 * len(index)].reshape(-1, 2)))
-    if waiting:
-        yield False, *(np.concatenate(column) for column in zip(*waiting, strict=True))
+def _entries(r: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document, text key and first word of each packed entry."""
+    index = _unpack(r["rows"])
+    key = np.frombuffer(r["text_keys"], np.int64)[index] if r["text_keys"] else np.zeros(len(index), np.int64)
+    return _unpack(r["doc_ids"])[index], key, _unpack(r["places"]).astype(np.int32)
 
 
 def _places(doc_id: np.ndarray, key: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
@@ -123,16 +113,32 @@ def _places(doc_id: np.ndarray, key: np.ndarray, place: np.ndarray) -> pa.Record
 
 
 def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose hash is a block somewhere and occurs more than once."""
-    for settled, doc_id, key, place, hashes, marks in _all_entries(batches, np.uint32):
-        if not settled:
-            order = np.argsort(hashes)
-            begins, group = _groups(hashes[order])
-            counts = np.diff(np.append(begins, len(order)))
-            block, shared = (np.maximum.reduceat(marks[order, k], begins) for k in (0, 1))
-            hit = order[((block > 0) & ((counts > 1) | (shared > 0)))[group]]
-            doc_id, key, place = doc_id[hit], key[hit], place[hit]
-        yield _places(doc_id, key, place)
+    """Windows whose hash is a block somewhere and occurs more than once.
+
+    Only hashes and marks of a part are held open; its other columns stay packed until the hits are known.
+    """
+    waiting: list[dict] = []
+    for batch in batches:
+        for r in batch.to_pylist():
+            if r["settled"]:
+                yield _places(*_entries(r))
+            else:
+                waiting.append(r)
+    if not waiting:
+        return
+    hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in waiting])
+    sizes = [len(r["hashes"]) // 4 for r in waiting]
+    marks = np.concatenate([np.unpackbits(np.frombuffer(r["marks"], np.uint8))[: 2 * n].reshape(-1, 2) for r, n in zip(waiting, sizes, strict=True)])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    counts = np.diff(np.append(begins, len(order)))
+    block, shared = (np.maximum.reduceat(marks[order, k], begins) for k in (0, 1))
+    hit = np.zeros(len(order), bool)
+    hit[order[np.repeat((block > 0) & ((counts > 1) | (shared > 0)), counts)]] = True
+    found = [tuple(column[own] for column in _entries(r)) for r, own in zip(waiting, np.split(hit, np.cumsum(sizes)[:-1]), strict=True) if own.any()]
+    if found:
+        yield _places(*(np.concatenate(column) for column in zip(*found, strict=True)))
 
 
 def _extend(parts: int):
@@ -174,13 +180,19 @@ def _extend(parts: int):
 
 def _match_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows that also start in a document with a smaller id."""
-    for settled, doc_id, key, place, hashes, _ in _all_entries(batches, np.uint64):
-        if not settled:
-            order = np.lexsort((doc_id, hashes))
-            begins, group = _groups(hashes[order])
-            hit = order[doc_id[order] > doc_id[order[begins]][group]]
-            doc_id, key, place = doc_id[hit], key[hit], place[hit]
-        yield _places(doc_id, key, place)
+    waiting: list[tuple] = []
+    for batch in batches:
+        for r in batch.to_pylist():
+            if r["settled"]:
+                yield _places(*_entries(r))
+            else:
+                waiting.append((*_entries(r), np.frombuffer(r["hashes"], np.uint64)))
+    if waiting:
+        doc_id, key, place, hashes = (np.concatenate(column) for column in zip(*waiting, strict=True))
+        order = np.lexsort((doc_id, hashes))
+        begins, group = _groups(hashes[order])
+        hit = order[doc_id[order] > doc_id[order[begins]][group]]
+        yield _places(doc_id[hit], key[hit], place[hit])
 
 
 def merge_windows(places: np.ndarray, length: int = REPEAT_WORDS) -> list[tuple[int, int]]:
