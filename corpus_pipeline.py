@@ -14,6 +14,9 @@ from stackframe.llm import decontamination, jobs, mixing, near_duplicates, quali
 from stackframe.llm.text import stored
 from stackframe.session import scratch_path, table_path
 
+#: Share of their 5-word shingles from which two documents are near-duplicates.
+SAME_PERCENT = 80
+
 
 def _keep(docs: DataFrame, verdicts: DataFrame, keep: str) -> DataFrame:
     """Drop the documents whose verdict is not ``keep``; verdicts are one row per document."""
@@ -29,7 +32,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of rows that repeat its id."""
-    return _keep(docs, near_duplicates.near_duplicate_groups(docs), "kept").dropDuplicates(["doc_id"])
+    return _keep(docs, near_duplicates.near_duplicate_groups(docs, percent=SAME_PERCENT), "kept").dropDuplicates(["doc_id"])
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 A document is the set of its distinct 5-word shingles (A-Z lower-cased; a text of fewer
 words is one shingle; an empty or null text has none and is linked with nothing). Each
 permutation of the shingle hashes gives two signature values, its minimum and its maximum,
-so 128 permutations give 256. 36 bands of 7 values propose groups, in which a pair at the
-similarity of 0.85 is missed with a chance below one in a million. Every link is then
-confirmed on the full sets.
+so 128 permutations give 256. Bands of these values propose groups; their number and width
+follow from the similarity asked for, so that a pair just at it is missed with a chance below
+one in a million. Every link is then confirmed on the full sets.
 
 Scale: equal sets collapse into one representative before anything else, so copies cost one
 narrow aggregation. Proposed groups are verified in blocks of bounded size that are spread
@@ -15,6 +15,7 @@ over tasks, and a block returns a spanning forest of its links, never all its pa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,26 @@ from stackframe.session import cut_lineage
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
-BANDS, BAND_VALUES = 36, 7
+#: Chance that no band proposes a pair just at the similarity asked for.
+MOST_MISSED = 1e-6
 #: Documents of a proposed group that one verification task compares with another such block.
 BLOCK_DOCUMENTS = 400
 
-_FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
-#: Signature values of each band; all values of one band come from different permutations.
-_BAND_INDEX = np.arange(BANDS)[:, None] + BANDS * np.arange(BAND_VALUES)[None, :]
+
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and values in each: the widest bands that the signature has room for.
+
+    Below 6 percent even bands of one value need a longer signature.
+    """
+    needed = lambda values: ceil(log(MOST_MISSED) / log1p(-((min(percent, 99) / 100) ** values)))
+    values = 1
+    while (values + 1) * needed(values + 1) <= 2 * PERMUTATIONS:
+        values += 1
+    return needed(values), values
+
+
+def permutation_factors(bands: int, values: int) -> np.ndarray:
+    return mix(np.arange(1, max(PERMUTATIONS, ceil(bands * values / 2)) + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -51,39 +65,44 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield np.unique(hashes[cuts[row] : cuts[row + 1]])
 
 
-def min_max_signature(shingles: np.ndarray) -> np.ndarray:
+def min_max_signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The least and the greatest shingle hash under each permutation."""
     step = max(1, 2**17 // len(shingles))
-    parts = [shingles[None, :] * _FACTORS[k : k + step, None] for k in range(0, PERMUTATIONS, step)] if step >= PERMUTATIONS else None
-    if parts:
-        return np.concatenate([parts[0].min(1), parts[0].max(1)])
-    low, high = np.empty(PERMUTATIONS, np.uint64), np.empty(PERMUTATIONS, np.uint64)
-    for k in range(0, PERMUTATIONS, step):
-        hashed = shingles[None, :] * _FACTORS[k : k + step, None]
+    low, high = np.empty(len(factors), np.uint64), np.empty(len(factors), np.uint64)
+    for k in range(0, len(factors), step):
+        hashed = shingles[None, :] * factors[k : k + step, None]
         low[k : k + step], high[k : k + step] = hashed.min(1), hashed.max(1)
     return np.concatenate([low, high])
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band; keys of different bands never mean the same bucket."""
-    folded = (signature[_BAND_INDEX] * powers(BAND_VALUES + 1)[1:]).sum(1, dtype=np.uint64)
-    return mix(folded + np.arange(BANDS, dtype=np.uint64))
+def band_keys(signature: np.ndarray, bands: int, values: int) -> np.ndarray:
+    """One 64-bit key per band; keys of different bands never mean the same bucket.
 
+    Neighbouring values, which make up a band, come from different permutations.
+    """
+    folded = (signature[: bands * values].reshape(bands, values) * powers(values + 1)[1:]).sum(1, dtype=np.uint64)
+    return mix(folded + np.arange(bands, dtype=np.uint64))
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, sums, others, keys = [], [], [], []
-        for shingles in shingle_sets(batch.column(1)):
-            sizes.append(len(shingles))
-            sums.append(mix(shingles).sum(dtype=np.uint64))
-            others.append(mix(shingles + np.uint64(1)).sum(dtype=np.uint64))
-            keys.append(band_keys(min_max_signature(shingles)) if len(shingles) else np.zeros(0, np.uint64))
-        bounds = np.cumsum([0, *(len(k) for k in keys)]).astype(np.int32)
-        values = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
-            pa.array(np.array(others, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(values)),
-        ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+
+def _describe(percent: int):
+    shape = band_shape(percent)
+    factors = permutation_factors(*shape)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sums, others, keys = [], [], [], []
+            for shingles in shingle_sets(batch.column(1)):
+                sizes.append(len(shingles))
+                sums.append(mix(shingles).sum(dtype=np.uint64))
+                others.append(mix(shingles + np.uint64(1)).sum(dtype=np.uint64))
+                keys.append(band_keys(min_max_signature(shingles, factors), *shape) if len(shingles) else np.zeros(0, np.uint64))
+            bounds = np.cumsum([0, *(len(k) for k in keys)]).astype(np.int32)
+            values = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
+                pa.array(np.array(others, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(values)),
+            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+    return run
 
 
 def links_of_unit(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     with a null doc_id, like empty texts, are linked with nothing and kept.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = cut_lineage(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
+    described = cut_lineage(docs.mapInArrow(_describe(percent), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
     sets = described.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("doc_id").alias("last_id"))
     sets = cut_lineage(sets)
