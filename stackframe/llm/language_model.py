@@ -1,8 +1,8 @@
 """Log-likelihood of whole texts under a gated recurrent language model.
 
 Word counts cover every training document. The most frequent words form the network's vocabulary,
-split into classes so that a prediction costs two small softmaxes; any other word is first
-predicted as "other" and then by its count. The network is trained in NumPy by truncated
+which grows with the corpus until it makes up most of all text. It is split into classes so that a
+prediction costs two small softmaxes; any other word is first predicted as "other" and then by its count. The network is trained in NumPy by truncated
 back-propagation: first on a few documents, then by every task on its own part of a fixed share
 of the corpus, from the same start; the mean of all tasks' weights is the model. Scoring reads each text once, many
 texts side by side, and carries the state from window to window to the end of the text.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,11 @@ from stackframe.llm.text import fold, hash_words, stored, text_slices
 FOLDS, HELD_OUT = 7, 2
 #: Words whose counts every task gets; all others are looked up by a join.
 FREQUENT_WORDS = 2**18
-CLASSES, CLASS_WORDS = 32, 32
+#: The network knows the most frequent words that make up this share of all text, and so many at least.
+NETWORK_SHARE, LEAST_NETWORK_WORDS = 0.8, 1_022
 END, OTHER = 0, 1
 HIDDEN, WINDOW = 24, 16
+CACHED_ROWS = 1_024
 RATE = 4e-3
 #: The first training, which gives all tasks the same start: documents, passes, and texts read side by side.
 FIRST_DOCUMENTS, FIRST_EPOCHS, FIRST_STREAMS = 3_000, 2, 64
@@ -52,20 +55,24 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Frequent words by hash, with log10(count + 1) and the network's number for each."""
+    """Frequent words by hash, with log10(count + 1) and the network's number for each.
+
+    ``own`` words have a number of their own; the others share one.
+    """
 
     words: np.ndarray
     logs: np.ndarray
     numbers: np.ndarray
+    own: int
 
     @classmethod
-    def of(cls, words: np.ndarray, counts: np.ndarray) -> Vocabulary:
-        """``words`` come by falling count; the first ones get numbers of their own."""
+    def of(cls, words: np.ndarray, counts: np.ndarray, total: int) -> Vocabulary:
+        """``words`` come by falling count, out of ``total`` words of text; the first ones get numbers of their own."""
         numbers = np.full(len(words), OTHER, np.int32)
-        own = min(len(words), CLASSES * CLASS_WORDS - 2)
+        own = min(len(words), max(LEAST_NETWORK_WORDS, int(np.searchsorted(np.cumsum(counts), NETWORK_SHARE * total)) + 1))
         numbers[:own] = np.arange(own) + 2
         order = np.argsort(words)
-        return cls(words[order], np.log10(counts[order] + 1.0), numbers[order])
+        return cls(words[order], np.log10(counts[order] + 1.0), numbers[order], own)
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word in the table, and whether it is there."""
@@ -79,24 +86,36 @@ class Vocabulary:
         return np.where(known, self.numbers[at], OTHER) if len(self.words) else np.full(len(words), OTHER)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _pick(x: np.ndarray, chosen: np.ndarray, slope: bool) -> np.ndarray:
+    """Log-softmax of x at the chosen column of each row. Overwrites x, with the error of each probability if ``slope``."""
+    rows = np.arange(len(x))
+    x -= x.max(1, keepdims=True)
+    own = x[rows, chosen]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    if slope:
+        x *= (1 / total)[:, None]
+        x[rows, chosen] -= 1
+    return own - np.log(total)
 
 
 class RecurrentModel:
-    """A gated recurrent unit over word numbers, with a softmax over classes and one inside each class."""
+    """A gated recurrent unit over word numbers, with a softmax over classes and one inside each class.
+
+    There are as many classes as words in each, so both softmaxes grow with the root of the vocabulary.
+    """
 
     def __init__(self, frequencies: np.ndarray):
         random = np.random.default_rng(0)
-        size = CLASSES * CLASS_WORDS
-        share = (frequencies + 1) / (frequencies + 1).sum()
-        inside = share.reshape(CLASSES, CLASS_WORDS)
-        draw = lambda *shape: random.normal(0, 0.5 / np.sqrt(HIDDEN), shape).astype(np.float32)
+        self.classes = classes = ceil(sqrt(len(frequencies)))
+        size = classes**2
+        share = np.append(frequencies, np.zeros(size - len(frequencies))) + 1
+        inside = (share / share.sum()).reshape(classes, classes)
+        draw = lambda *shape: (random.standard_normal(shape, np.float32) * np.float32(0.5 / np.sqrt(HIDDEN)))
         self.weights = {
             "enter": draw(size, 3 * HIDDEN), "enter_bias": np.zeros(3 * HIDDEN, np.float32), "gates": draw(HIDDEN, 2 * HIDDEN), "state": draw(HIDDEN, HIDDEN),
-            "classes": 0.1 * draw(HIDDEN, CLASSES), "class_bias": np.log(inside.sum(1)).astype(np.float32),
-            "words": 0.1 * draw(CLASSES, HIDDEN, CLASS_WORDS), "word_bias": np.log(inside / inside.sum(1, keepdims=True)).astype(np.float32)}
+            "classes": 0.1 * draw(HIDDEN, classes), "class_bias": np.log(inside.sum(1)).astype(np.float32),
+            "words": 0.1 * draw(classes, HIDDEN, classes), "word_bias": np.log(inside / inside.sum(1, keepdims=True)).astype(np.float32)}
 
     def step(self, previous: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
@@ -110,31 +129,35 @@ class RecurrentModel:
     def predict(self, states: np.ndarray, following: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each following word; with ``slopes``, also adds gradients and returns that of the states."""
         w = self.weights
-        group, inside = following // CLASS_WORDS, following % CLASS_WORDS
-        classes = _log_softmax(states @ w["classes"] + w["class_bias"])
-        rows = np.arange(len(following))
-        logs = classes[rows, group]
+        group, inside = following // self.classes, following % self.classes
+        logs = np.empty(len(following), np.float32)
+        back = None if slopes is None else np.empty_like(states)
+        # Sorted by class, and in runs that fit the processor's cache.
         order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        back = None
-        if slopes is not None:
-            error = np.exp(classes)
-            error[rows, group] -= 1
-            slopes["classes"] += states.T @ error
-            slopes["class_bias"] += error.sum(0)
-            back = error @ w["classes"].T
-        for k in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[k] : cuts[k + 1]]
-            words = _log_softmax(states[own] @ w["words"][k] + w["word_bias"][k])
-            at = np.arange(len(own))
-            logs[own] += words[at, inside[own]]
+        cuts = np.searchsorted(group[order], np.arange(self.classes + 1))
+        states, group, inside = states[order], group[order], inside[order]
+        for at in range(0, len(order), CACHED_ROWS):
+            run = slice(at, at + CACHED_ROWS)
+            x = states[run] @ w["classes"]
+            x += w["class_bias"]
+            logs[run] = _pick(x, group[run], slopes is not None)
             if slopes is not None:
-                error = np.exp(words)
-                error[at, inside[own]] -= 1
-                slopes["words"][k] += states[own].T @ error
-                slopes["word_bias"][k] += error.sum(0)
-                back[own] += error @ w["words"][k].T
-        return logs, back
+                slopes["classes"] += states[run].T @ x
+                slopes["class_bias"] += x.sum(0)
+                back[run] = x @ w["classes"].T
+        for k in np.flatnonzero(np.diff(cuts)):
+            for at in range(cuts[k], cuts[k + 1], CACHED_ROWS):
+                run = slice(at, min(at + CACHED_ROWS, cuts[k + 1]))
+                x = states[run] @ w["words"][k]
+                x += w["word_bias"][k]
+                logs[run] += _pick(x, inside[run], slopes is not None)
+                if slopes is not None:
+                    slopes["words"][k] += states[run].T @ x
+                    slopes["word_bias"][k] += x.sum(0)
+                    back[run] += x @ w["words"][k].T
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return logs[place], None if back is None else back[place]
 
     def score(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Natural log-likelihood of each text and its end; texts side by side, longest first."""
@@ -181,7 +204,8 @@ class RecurrentModel:
                     state, *parts = self.step(previous, state)
                     kept.append((*entered, *parts, state))
                     previous = following
-                slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
+                slopes = {k: np.zeros_like(v) for k, v in self.weights.items() if k != "enter"}
+                entered_words, entered_slopes = [], []
                 _, back = self.predict(np.concatenate([k[-1] for k in kept]), window.ravel(), slopes)
                 back, later = back.reshape(len(window), -1, HIDDEN), 0
                 for (word, before, update, reset, carried, new, _), error in zip(kept[::-1], back[::-1], strict=True):
@@ -191,16 +215,31 @@ class RecurrentModel:
                     slopes["gates"] += before.T @ to_gates
                     slopes["state"] += before.T @ (to_new * reset)
                     entering = np.concatenate([to_gates, to_new], 1)
-                    np.add.at(slopes["enter"], word, entering)
+                    entered_words.append(word)
+                    entered_slopes.append(entering)
                     slopes["enter_bias"] += entering.sum(0)
                     later = (error * update + to_gates @ self.weights["gates"].T + (to_new * reset) @ self.weights["state"].T) * (word != END)[:, None]
                 count += 1
+                # Of the words that enter, only those in the window are updated.
+                word = np.concatenate(entered_words)
+                order = np.argsort(word, kind="stable")
+                read, first = np.unique(word[order], return_index=True)
+                slopes["enter"] = np.add.reduceat(np.concatenate(entered_slopes)[order], first)
                 for name, slope in slopes.items():
-                    m, v = moments[name]
+                    rows = read if name == "enter" else slice(None)
+                    m, v = (moment[rows] for moment in moments[name])
                     slope /= window.size
                     m += 0.1 * (slope - m)
-                    v += 0.01 * (slope * slope - v)
-                    self.weights[name] -= rate * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.99**count)) + 1e-6)
+                    slope *= slope
+                    v += 0.01 * (slope - v)
+                    if name == "enter":
+                        moments[name][0][rows], moments[name][1][rows] = m, v
+                    step = np.sqrt(v)
+                    step /= np.float32(sqrt(1 - 0.99**count))
+                    step += np.float32(1e-6)
+                    np.divide(m, step, out=step)
+                    step *= np.float32(rate / (1 - 0.9**count))
+                    self.weights[name][rows] -= step
 
 
 def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> list[np.ndarray]:
@@ -211,29 +250,58 @@ def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> list[np.ndarray]:
     return found
 
 
+def _packed(part: int, values: list[np.ndarray]) -> pa.RecordBatch:
+    moved = np.concatenate([v.ravel() for v in values]).astype(np.float32)
+    return pa.RecordBatch.from_arrays([pa.array([int(part)]), pa.array([moved.tobytes()], pa.binary())], ["part", "moved"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, moved in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            sums[part] = sums.get(part, 0) + np.frombuffer(moved.as_buffer(), np.float32)
+    for part, moved in sums.items():
+        yield _packed(part, [moved])
+
+
 def train_on_corpus(model: RecurrentModel, training: DataFrame, vocabulary: Vocabulary) -> None:
-    """Go on training over a fixed share of all documents, each task from the same start, and take the mean by words read.
+    """Go on training over a fixed share of all documents, each task from the same start, and take the mean of the tasks.
 
-    Only one mean per weight reaches the driver, whatever the number of tasks.
+    Tasks count by how often they read the word or class that a weight belongs to, so a rare word
+    keeps what few tasks learned of it. Weights travel class by class, and only one mean of each
+    reaches the driver, whatever the number of tasks.
     """
+    size, shared = model.classes, ("enter_bias", "gates", "state", "classes", "class_bias")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, read = {k: v.copy() for k, v in model.weights.items()}, 0
+        start, read = {k: v.copy() for k, v in model.weights.items()}, np.zeros(size**2, np.int64)
         for batch in batches:
             for first, _, bounds in text_slices(batch.column(0), 8_000_000):
                 texts = _encoded(batch.column(0).slice(first, len(bounds) - 1), vocabulary)
-                read += sum(map(len, texts)) + len(texts)
+                read += np.bincount(np.concatenate(texts).astype(np.int64), minlength=size**2)
+                read[END] += len(texts)
                 model.train(texts, 1, LATER_RATE, LATER_STREAMS)
-        if read:
-            moved = np.concatenate([(v - start[k]).ravel() for k, v in model.weights.items()]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(moved))), pa.array(moved * read), pa.array(np.full(len(moved), read))], ["weight", "moved", "read"])
+        moved = {k: v - start[k] for k, v in model.weights.items()}
         model.weights = start
+        words = read.reshape(size, size)
+        for k in np.flatnonzero(words.sum(1)):
+            n, own = words[k].sum(), slice(k * size, (k + 1) * size)
+            parts = [moved["enter"][own] * words[k][:, None], moved["words"][k] * n, moved["word_bias"][k] * n, words[k]]
+            yield _packed(k, parts)
+        if read.any():
+            yield _packed(size, [*(moved[name] * read.sum() for name in shared), read.sum(keepdims=True)])
 
     share = training.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(TRAINED_SHARE)) == 0).select("text")
-    means = share.mapInArrow(run, "weight long, moved double, read long").groupBy("weight").agg((F.sum("moved") / F.sum("read")).alias("moved")).toArrow()
-    if means.num_rows:
-        moved, at = means.sort_by("weight")["moved"].to_numpy(), 0
-        for name, own in model.weights.items():
-            model.weights[name] = own + moved[at : at + own.size].reshape(own.shape).astype(np.float32)
+    kind = "part long, moved binary"
+    for row in share.mapInArrow(run, kind).repartition("part").mapInArrow(_add_up, kind).toArrow().to_pylist():
+        k, sums, at = row["part"], np.frombuffer(row["moved"], np.float32), 0
+        if k == size:
+            targets = [(model.weights[name], sums[-1]) for name in shared]
+        else:
+            n = sums[-size:]
+            targets = [(model.weights["enter"][k * size : (k + 1) * size], np.maximum(n, 1)[:, None]), (model.weights["words"][k], n.sum()), (model.weights["word_bias"][k], n.sum())]
+        for own, read in targets:
+            own += sums[at : at + own.size].reshape(own.shape) / read
             at += own.size
 
 
@@ -255,10 +323,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     train_tokens, distinct = totals.tokens + n_texts, totals.words + (n_texts > 0)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, seen = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    vocabulary = Vocabulary.of(words, seen)
-    named = seen[: CLASSES * CLASS_WORDS - 2]
+    vocabulary = Vocabulary.of(words, seen, train_tokens - n_texts)
+    named = seen[: vocabulary.own]
     others = train_tokens - n_texts - int(named.sum())
-    model = RecurrentModel(np.concatenate([[n_texts, others], named, np.zeros(CLASSES * CLASS_WORDS - 2 - len(named))]))
+    model = RecurrentModel(np.concatenate([[n_texts, others], named]))
     sample = training.select("doc_id", F.xxhash64("doc_id").alias("place")).orderBy("place", "doc_id").limit(FIRST_DOCUMENTS).distinct()
     texts = training.select("doc_id", "text").join(sample, "doc_id").orderBy("place", "text").select("text").toArrow()["text"].combine_chunks() if n_texts else pa.array([], pa.string())
     model.train(_encoded(texts, vocabulary), FIRST_EPOCHS, RATE, FIRST_STREAMS)
