@@ -3,9 +3,9 @@
 Word counts cover every training document. The most frequent words form the network's vocabulary,
 which grows with the corpus until it makes up most of all text. It is split into classes so that a
 prediction costs two small softmaxes; any other word is first predicted as "other" and then by its count. The network is trained in NumPy by truncated
-back-propagation: first on a few documents, then by every task on its own part of a fixed share
-of the corpus, from the same start; the mean of all tasks' weights is the model. Scoring reads each text once, many
-texts side by side, and carries the state from window to window to the end of the text.
+back-propagation: first on a few documents, then by every task on its own part of all training
+documents, from the same start; the mean of all tasks' weights is the model. Scoring reads each text
+once, many texts side by side, and carries the state from window to window to the end of the text.
 
 Scale: a bounded table of frequent words goes to every task. Only words outside it are joined with
 the full counts, with a shuffle.
@@ -37,8 +37,8 @@ CACHED_ROWS = 1_024
 RATE = 4e-3
 #: The first training, which gives all tasks the same start: documents, passes, and texts read side by side.
 FIRST_DOCUMENTS, FIRST_EPOCHS, FIRST_STREAMS = 3_000, 2, 64
-#: One in so many training documents, at any corpus size, goes on to train the network.
-TRAINED_SHARE, LATER_RATE, LATER_STREAMS = 4, 2e-3, 512
+#: The second training, by every task on its part of all training documents.
+LATER_RATE, LATER_STREAMS = 2e-3, 512
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -265,7 +265,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_on_corpus(model: RecurrentModel, training: DataFrame, vocabulary: Vocabulary) -> None:
-    """Go on training over a fixed share of all documents, each task from the same start, and take the mean of the tasks.
+    """Go on training over all of ``training``, each task from the same start, and take the mean of the tasks.
 
     Tasks count by how often they read the word or class that a weight belongs to, so a rare word
     keeps what few tasks learned of it. Weights travel class by class, and only one mean of each
@@ -291,9 +291,8 @@ def train_on_corpus(model: RecurrentModel, training: DataFrame, vocabulary: Voca
         if read.any():
             yield _packed(size, [*(moved[name] * read.sum() for name in shared), read.sum(keepdims=True)])
 
-    share = training.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(TRAINED_SHARE)) == 0).select("text")
     kind = "part long, moved binary"
-    for row in share.mapInArrow(run, kind).repartition("part").mapInArrow(_add_up, kind).toArrow().to_pylist():
+    for row in training.select("text").mapInArrow(run, kind).repartition("part").mapInArrow(_add_up, kind).toArrow().to_pylist():
         k, sums, at = row["part"], np.frombuffer(row["moved"], np.float32), 0
         if k == size:
             targets = [(model.weights[name], sums[-1]) for name in shared]
