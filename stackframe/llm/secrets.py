@@ -21,9 +21,8 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED_CHARS = 12
 
-#: A string that may be random: long, unbroken, with digits and letters or mixed case.
+#: A string that may be random: long and unbroken.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-VARIED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z][A-Z].*[a-z][A-Z]")
 #: Forms that are no secrets: MD5, SHA-1 and SHA-2 digests, UUIDs.
 KNOWN_FORM = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                         r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
@@ -49,7 +48,7 @@ def find_spans(text: str, vocabulary, most_ratio: float = MOST_CHARS_PER_TOKEN)
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(spans)
     for m in CANDIDATE.finditer(text):
-        if VARIED.search(m[0]) and not KNOWN_FORM.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in known):
+        if not KNOWN_FORM.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in known):
             if len(m[0]) < most_ratio * len(vocabulary.encode_ordinary(m[0])):
                 spans.append((m.start(), 3, m.end()))
     return sorted(spans)
