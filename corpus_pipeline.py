@@ -18,27 +18,37 @@ from stackframe.session import scratch_path, table_path
 SAME_PERCENT = 80
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame, keep: str) -> DataFrame:
-    """Drop the documents whose verdict is not ``keep``; verdicts are one row per document."""
-    rejected = verdicts.where(f"not ({keep})").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``doc_key``, which tells documents apart that have no id or share one; only equal id and text give equal keys."""
+    return docs.withColumn("doc_key", F.xxhash64(F.col("doc_id"), F.col("text").cast("string")))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the base checks or the learned rules reject."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    return _keep(docs, quality_rules.apply_quality_rules(docs, labels), "kept")
+    rejected = quality_rules.apply_quality_rules(_keyed(docs), labels, "doc_key").where("not kept").select("doc_key").distinct()
+    return _keyed(docs).join(rejected, "doc_key", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one of rows that repeat its id."""
-    return _keep(docs, near_duplicates.near_duplicate_groups(docs, percent=SAME_PERCENT), "kept").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near-duplicates, and one of rows that repeat id and text.
+
+    Documents without an id are compared like all others, and come last in their group.
+    """
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("doc_key").alias("doc_id"), "text"), percent=SAME_PERCENT)
+    members = keyed.select("doc_key", "doc_id").distinct().join(
+        groups.select(F.col("doc_id").alias("doc_key"), "component_id").distinct(), "doc_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.doc_key")
+    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(docs.columns)
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return _keep(docs, decontamination.benchmark_overlap(docs, items), "not contaminated")
+    rejected = decontamination.benchmark_overlap(docs, items).where("contaminated").select("doc_key").distinct()
+    return _keyed(docs).join(rejected, "doc_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -189,18 +189,19 @@ def first_matching_rule(rules: list[list[Condition]]) -> Column:
     return (F.lit(0) if verdict is None else verdict.otherwise(0)).cast("int")
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
     """Statistics and verdict of every document.
 
     Reads doc_id and text of ``docs``, and doc_id and quality (1 good, 0 bad) of ``labels``; other
     columns are ignored. A document fails the base checks with under 20 words or with over 30% of
     its words in repeated windows; of the rest, the learned rules reject some. Repeated rows are
-    judged alike; a label with a null id or null quality teaches nothing.
+    judged alike; a label with a null id or null quality teaches nothing. ``keep`` names columns of
+    ``docs`` to carry along.
     """
-    statistics = cut_lineage(text_statistics(docs, "doc_id"))
+    statistics = cut_lineage(text_statistics(docs, "doc_id", *keep))
     known = labels.where("quality is not null").groupBy("doc_id").agg((1 - F.min("quality")).alias("bad"))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = statistics.withColumn("base_failed", base_failed)
     rules = learn_rules(judged.where("not base_failed").join(known, "doc_id"))
     return judged.withColumn("rule", first_matching_rule(rules)).withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule", *keep)

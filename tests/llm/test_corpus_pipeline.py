@@ -26,3 +26,18 @@ def test_bands_find_pairs_at_any_similarity():
         missed = (1 - (percent / 100) ** values) ** bands
         assert missed < 1e-6 or isclose(missed, 1e-6)
         assert 2 * len(near_duplicates.permutation_factors(bands, values)) >= bands * values
+
+
+def test_documents_without_an_own_id_are_judged_one_by_one(spark, tmp_path):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    docs = spark.createDataFrame([(None, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (7, text("d")), (3, text("e")), (9, text("e")),
+                                  (None, text("e")), (None, "too short"), (None, None)], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, text("b")), (2, text("d"))], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = lambda df: sorted(((r.doc_id or 0, (r.text or "")[:2]) for r in df.collect()))
+    good = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert found(good) == [(0, "a0"), (0, "b0"), (0, "e0"), (3, "e0"), (7, "c0"), (7, "d0"), (7, "d0"), (9, "e0")]
+    single = corpus_pipeline.keep_one_of_each_group(spark, good, str(tmp_path))
+    assert found(single) == [(0, "a0"), (0, "b0"), (3, "e0"), (7, "c0"), (7, "d0")]
+    clean = corpus_pipeline.keep_clean_of_benchmark(spark, single, str(tmp_path))
+    assert found(clean) == [(0, "a0"), (3, "e0"), (7, "c0")]
