@@ -90,7 +90,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, slack: int = 0, least_s
 
     Reads doc_id and text of ``docs``, item_id and text of ``items``; other columns are ignored. Null
     and empty texts have no words and match nothing. Equal rows get equal results, and rows that
-    share only a doc_id are judged one by one. Returns doc_id, doc_key, n_words, n_hit, n_items,
+    share only a doc_id are judged one by one. An item without an id counts as a hit, but is not named. Returns doc_id, doc_key, n_words, n_hit, n_items,
     items (ids in string order) and contaminated.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -109,7 +109,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, slack: int = 0, least_s
     named = matches.select("doc_key", "phrase_id").distinct().join(phrases.select("phrase_id", F.explode("items").alias("item")), "phrase_id").groupBy(
         "doc_key").agg(F.sort_array(F.collect_set("item")).alias("items"))
     lengths = index.join(vocabulary.where(F.col("word") == END), "term").select("doc_id", "doc_key", F.col("place").cast("long").alias("n_words"))
-    found = lengths.join(hit.join(named, "doc_key"), "doc_key", "left")
+    found = lengths.join(hit.join(named, "doc_key", "left"), "doc_key", "left")
     return found.select("doc_id", "doc_key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
