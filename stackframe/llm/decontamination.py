@@ -52,17 +52,18 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slack: int = 0, least_s
     """Places where a phrase occurs: doc_key, phrase_id, start, length.
 
     ``phrases`` has phrase_id and terms (in order). With ``slack`` a word may stand that many places
-    from where it should, and ``least_share`` of the words is enough: proximity matches. The
-    rarest word that the index has must be among them.
+    from where it should, and ``least_share`` of the words is enough: proximity matches. Where k
+    words may be missing, starts are proposed by the k + 1 rarest, one of which every match has.
     """
     postings = index.select("doc_key", "term", "place")
     counts = index.groupBy("term").agg(F.count("*").alias("postings"))
     spread = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
     ranked = stored(spread.join(counts, "term", "left").groupBy("phrase_id").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("postings", F.lit(0)).alias("postings"), "offset", "term"))).alias("ranked")), "phrases")
-    rarest = F.get(F.filter("ranked", lambda word: word["postings"] > 0), F.lit(0))
+    least = F.ceil(least_share * F.size("ranked"))
+    rarest = F.slice("ranked", F.lit(1), (F.size("ranked") - least + 1).cast("int"))
     # The small tables are stored so that Spark knows their size and need not shuffle the index for them.
-    first = stored(ranked.select("phrase_id", rarest["term"].alias("term"), rarest["offset"].alias("offset")), "rarest-words")
+    first = stored(ranked.select("phrase_id", F.explode(rarest).alias("word")).select("phrase_id", "word.term", "word.offset"), "rarest-words")
     starts = postings.join(first, "term").select("doc_key", "phrase_id", (F.col("place") - F.col("offset")).alias("start")).where(
         F.col("start") >= -slack).distinct()
 
@@ -81,7 +82,7 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slack: int = 0, least_s
         starts = stored(confirmed(starts, postings.join(rare, "term"), two, F.size(two)), "starts")
         documents = stored(starts.select("doc_key").distinct(), "documents")
         postings = postings.join(documents, "doc_key", "left_semi")
-    return confirmed(starts, postings, F.col("ranked"), F.ceil(least_share * F.size("ranked"))).join(
+    return confirmed(starts, postings, F.col("ranked"), least).join(
         ranked.select("phrase_id", F.size("ranked").alias("length")), "phrase_id")
 
 
