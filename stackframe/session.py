@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` if it was written to the end, else None."""
+    try:
+        spark.read.format("binaryFile").load(f"{path}/_SUCCESS")
+    except AnalysisException:
+        return None
+    return spark.read.parquet(path)
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet table, a folder of files or a single file, as a stream of its files."""
     reader = spark.readStream.schema(schema)
