@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackframe.functions.normal import inverse_normal_cdf
+from stackframe.operators.joins import lookup_join
 from stackframe.operators.running import DEFAULT_BUCKETS, running_totals, sorted_index
 
 
@@ -59,15 +60,16 @@ def frequency_codes(long: DataFrame, min_obs: int) -> DataFrame:
 
 
 def sorted_codes(long: DataFrame) -> DataFrame:
-    """Vocabulary ``(column, value, code)``: distinct non-null values get 0..n-1 in sorted order."""
-    distinct = long.filter(F.col("value").isNotNull()).select("column", "value").distinct()
-    return _rank_within_column(distinct, [F.asc("value")], "code")
+    """Vocabulary ``(column, value, n, code)``: distinct non-null values get 0..n-1 in sorted order."""
+    return _rank_within_column(value_counts(long), [F.asc("value")], "code")
 
 
 def _lookup(long: DataFrame, vocab: DataFrame, fields: list[str]) -> DataFrame:
-    v = vocab.select(F.col("column").alias("_vc"), F.col("value").alias("_vv"), *fields)
-    joined = long.join(v, (long["column"] == v["_vc"]) & (long["value"] == v["_vv"]), "left")
-    return joined.drop("_vc", "_vv")
+    """Add ``fields`` of each row's value. One value may fill most of a column, as zeros do after filling."""
+    key = next(c for c in long.columns if c not in ("column", "value"))
+    vocab = vocab.select("column", "value", F.col("n").alias("_n"), *[F.col(f).alias(f"_{f}_") for f in fields])
+    found = lookup_join(long, vocab, ["column", "value"], "_n", key)
+    return found.select(*long.columns, *[F.col(f"_{f}_").alias(f) for f in fields])
 
 
 def encode_rare_codes(df: DataFrame, key: str, columns: list[str], min_obs: int = 10,
@@ -93,10 +95,8 @@ def one_hot_rare(df: DataFrame, key: str, columns: list[str], min_obs: int = 10)
     column's indicator block is its number of frequent values.
     """
     long = to_long(df, key, columns)
-    vocab = frequency_codes(long, min_obs)
-    v = vocab.select(F.col("column").alias("_vc"), F.col("value").alias("_vv"), (F.col("code") - 1).alias("slot"))
-    hit = long.join(v, (long["column"] == v["_vc"]) & (long["value"] == v["_vv"]), "inner")
-    return hit.select(key, "column", F.col("slot").cast("int"), F.lit(1.0).alias("value"))
+    hit = _lookup(long, frequency_codes(long, min_obs), ["code"]).filter(F.col("code").isNotNull())
+    return hit.select(key, "column", (F.col("code") - 1).cast("int").alias("slot"), F.lit(1.0).alias("value"))
 
 
 def count_encode(df: DataFrame, key: str, columns: list[str], cap: int | None = 10,
@@ -127,7 +127,7 @@ def rank_gauss(df: DataFrame, key: str, columns: list[str], suffix: str = "_rg",
     keyed = counts.join(F.broadcast(per_column), counts["column"] == per_column["_pc"]).withColumn(
         "_bucket", F.size(F.filter("_cuts", lambda b: b <= F.col("value")))).drop("_pc", "_cuts")
     cum = running_totals(keyed, ["column"], "_bucket", "value", {"_upto": F.col("n")}, through_peers=True)
-    mapped = cum.select("column", "value",
+    mapped = cum.select("column", "value", "n",
                         inverse_normal_cdf(0.998 * F.col("_upto") / F.col("_total") + 0.001).alias("rg"))
     out = _lookup(long, mapped, ["rg"])
     return to_wide(out, key, "rg", columns, {c: f"{c}{suffix}" for c in columns})

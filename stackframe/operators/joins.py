@@ -5,9 +5,31 @@ Side keys are made unique before any join, so a join can never add or lose rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys of a lookup that are joined by broadcast because they may hold most of the rows.
+FREQUENT_KEYS = 1000
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, on: list[str], weight: str, spread_by: str) -> DataFrame:
+    """Left-join ``table``, which has one row per key ``on``, when a few keys may hold most of the rows.
+
+    The keys with the greatest ``weight`` (say, how many rows have them) are looked up in a broadcast
+    table of at most ``FREQUENT_KEYS`` rows. All others are joined by shuffle; rows that are done, or have a null
+    key, are spread there by the hash of ``spread_by``, so no key gathers them in one task.
+    """
+    found = F.struct(*[c for c in table.columns if c not in on])
+    frequent = table.orderBy(F.desc(weight), *on).limit(FREQUENT_KEYS).select(*[F.col(c).alias(f"_f_{c}") for c in on], found.alias("_frequent"))
+    others = table.select(*[F.col(c).alias(f"_o_{c}") for c in on], F.xxhash64(*on).alias("_o_spread"), found.alias("_other"))
+    open_ = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on], F.col("_frequent").isNull())
+    near = rows.join(F.broadcast(frequent), reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_f_{c}") for c in on]), "left").withColumn(
+        "_spread", F.when(open_, F.xxhash64(*on)).otherwise(F.xxhash64(spread_by)))
+    joined = near.join(others, reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_o_{c}") for c in on], F.col("_spread") == F.col("_o_spread")), "left")
+    return joined.select(*rows.columns, F.coalesce("_frequent", "_other").alias("_found")).select(*rows.columns, "_found.*")
+
 
 def add_side_value(rows: DataFrame, side: DataFrame, key: str, value: str, out: str,
                    pick: str = "min") -> DataFrame:

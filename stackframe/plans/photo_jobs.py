@@ -191,18 +191,19 @@ def colour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the colour pipeline before saving and after reloading it; ids must agree."""
+    """Score the colour pipeline before saving it, and again in a new session that knows only the saved folder."""
     distinct = _measures(spark, data_dir).dropDuplicates()
     fit_rows = distinct.filter(F.col("img_y").isNotNull() & F.col("img_i").isNotNull() & F.col("img_q").isNotNull())
     fitted = clustering.kmeans_pipeline(["img_y", "img_i", "img_q"], 10, 2017, True, "colour_cluster").fit(fit_rows)
     path = scratch_path(spark, "colour-pipeline")
     fitted.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    before = clustering.add_clusters(distinct, fitted, "colour_cluster").withColumnRenamed(
-        "colour_cluster", "cluster_before")
-    both = clustering.add_clusters(before, reloaded, "colour_cluster").withColumnRenamed(
-        "colour_cluster", "cluster_after")
-    return both.select("listing_id", "filepath", "measured_at", "cluster_before", "cluster_after")
+    clustering.add_clusters(distinct, fitted, "colour_cluster").withColumnRenamed("colour_cluster", "cluster_before").write.parquet(f"{path}-scored")
+
+    fresh = spark.newSession()
+    reloaded = PipelineModel.read().session(fresh).load(path)
+    again = clustering.add_clusters(fresh.read.parquet(f"{path}-scored"), reloaded, "colour_cluster").withColumnRenamed("colour_cluster", "cluster_after")
+    again.select("listing_id", "filepath", "measured_at", "cluster_before", "cluster_after").write.parquet(f"{path}-rescored")
+    return spark.read.parquet(f"{path}-rescored")
 
 
 def _clustered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
