@@ -1,14 +1,11 @@
 """Stored photo measures: clean-up, display order, per-listing rollups and OCR flags.
 
-Every rollup is a single ``groupBy(listing_id).agg(...)`` with partial aggregation;
-the first-two-photos rollup finds each listing's two smallest positions with two
-small aggregations instead of a per-listing window, so a listing with a huge number
-of photos cannot pin one task.
+Every rollup is a single ``groupBy(listing_id).agg(...)`` with partial aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,14 +100,10 @@ def photo_rollup_spread(photos: DataFrame) -> DataFrame:
 
 
 def first_photos(photos: DataFrame, n: int = 2, order: str = "pos", key: str = "listing_id") -> DataFrame:
-    """Each listing's ``n`` photos with the smallest ``order`` (positions are unique per
-    listing), found by ``n`` rounds of min-aggregation rather than a window."""
-    cutoff = photos.groupBy(key).agg(F.min(order).alias("_cut"))
-    for _ in range(n - 1):
-        later = (photos.join(cutoff, key).filter(F.col(order) > F.col("_cut"))
-                 .groupBy(key).agg(F.min(order).alias("_next")))
-        cutoff = cutoff.join(later, key, "left").select(key, F.coalesce("_next", "_cut").alias("_cut"))
-    return photos.join(cutoff, key).filter(F.col(order) <= F.col("_cut")).drop("_cut")
+    """Each listing's ``n`` photos with the smallest ``order`` (positions are unique per listing). Spark
+    limits every task's part to ``n`` rows per listing before the shuffle, so no listing can pin one task."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return photos.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
 
 
 def first_photos_rollup(photos: DataFrame) -> DataFrame:

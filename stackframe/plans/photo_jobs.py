@@ -88,14 +88,57 @@ def _new_measure_rows(measured: DataFrame) -> DataFrame:
         F.lit(0.0).alias("is_floorplan"), "sharpness_90pct")
 
 
+def _maybe_among(photos: DataFrame, keys: DataFrame) -> DataFrame:
+    """Photos of the listings in ``keys``, and by chance a few others.
+
+    The ids are hashed into one bit each, so the broadcast table takes 16 MB at most and the pixels stay where they are.
+    """
+    bit = F.pmod(F.xxhash64("listing_id"), F.lit(1 << 27)) + 1
+    bits = keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
+    return photos.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("_bucket")).filter(
+        F.getbit(byte, place % 8) == 1).drop("_bucket", "_bits")
+
+
+def new_measures(stored: DataFrame, scan: DataFrame) -> DataFrame:
+    """Measures of the scan's usable photos of listings without a stored row.
+
+    The scan is read twice: first only its names, to find those listings, then their pixels. No shuffle carries pixels.
+    """
+    missing = images.usable_photos(scan, keep_pixels=False).select("listing_id").distinct().join(
+        stored.select("listing_id"), "listing_id", "left_anti")
+    measured = pixels.photo_measures(_maybe_among(images.usable_photos(scan), missing))
+    return _new_measure_rows(measured.join(missing, "listing_id", "left_semi"))
+
+
 def incremental_measures(stored: DataFrame, scan: DataFrame) -> DataFrame:
     """Distinct stored rows (source 'stored') plus measures of scan photos whose listing
     has no stored row (source 'new'). Listings already stored are never re-measured."""
-    done = stored.select("listing_id").distinct()
-    todo = images.usable_photos(scan).join(done, "listing_id", "left_anti")
-    new = _new_measure_rows(pixels.photo_measures(todo)).withColumn("source", F.lit("new"))
     old = stored.dropDuplicates().withColumn("source", F.lit("stored"))
-    return old.unionByName(new, allowMissingColumns=True)
+    return old.unionByName(new_measures(stored, scan).withColumn("source", F.lit("new")), allowMissingColumns=True)
+
+
+def photo_aggregates(measures: DataFrame, display_order: DataFrame) -> DataFrame:
+    """All rollups per listing of measures with their ``source``, for listings with at least one photo in the display order."""
+    ordered = cut_lineage(photos.ordered_photos(measures, display_order))
+    counts = ordered.groupBy("listing_id").agg(F.max("source").alias("source"), F.count("*").alias("num_photos"))
+    return counts.join(photos.photo_rollup(ordered), "listing_id").join(photos.first_photos_rollup(ordered), "listing_id")
+
+
+def refresh_photo_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Photo aggregates per listing after a new scan: stored measures stay, new listings are measured, unusable files are counted."""
+    new = new_measures(_measures(spark, data_dir), _scan(spark, data_dir)).withColumn("measured_at", F.localtimestamp().cast("timestamp_ntz"))
+    path = scratch_path(spark, "photo-refresh")
+    new.write.parquet(f"{path}/new_measures")
+    skipped = {r["reason"]: r["count"] for r in skipped_scan_files(spark, data_dir).collect()}
+    log.info("new photo measures in %s; skipped files: %s", path, skipped)
+    both = _measures(spark, data_dir).withColumn("source", F.lit("stored")).unionByName(
+        spark.read.parquet(f"{path}/new_measures").withColumn("source", F.lit("new")))
+    photo_aggregates(both, _order(spark, data_dir)).write.parquet(f"{path}/aggregates")
+    return spark.read.parquet(f"{path}/aggregates").select("listing_id", "source", "num_photos", "avg_hw_ratio", "avg_img_y", "max_filesize", "avg_histogram_skew",
+                                                           "max_sharpness_90pct", "ct_portrait", "avg_img_y_top2")
 
 
 def incremental_photo_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +154,7 @@ def append_new_measures(spark: SparkSession, stored_path: str, scan: DataFrame)
     A rerun finds those listings stored and appends nothing. Returns rows appended.
     """
     stored = spark.read.schema(photos.PHOTO_MEASURES_SCHEMA).parquet(stored_path)
-    done = stored.select("listing_id").distinct()
-    todo = images.usable_photos(scan).join(done, "listing_id", "left_anti")
-    new = _new_measure_rows(pixels.photo_measures(todo)).withColumn(
+    new = new_measures(stored, scan).withColumn(
         "measured_at", F.localtimestamp().cast("timestamp_ntz"))
     staged = scratch_path(spark, "new-photo-measures")
     new.write.parquet(staged)

@@ -43,17 +43,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stackframe.functions import listing_columns as lc
 from stackframe.operators import clustering, encoders, joins
 from stackframe.operators.assemble import fill_zero
 from stackframe.operators.folds import DEFAULT_FOLDS
 from stackframe.operators.history import add_prior_count, add_trailing_label_mean
+from stackframe.operators.running import sorted_index
 from stackframe.operators.target_stats import (
     add_out_of_fold_stats, class_counts, class_likelihood, class_means, class_ranges, class_stddevs, stat_outputs,
 )
-from stackframe.plans import listing_jobs, photo_jobs
+from stackframe.plans import listing_jobs, photo_jobs, price_jobs
 from stackframe.session import cut_lineage, scratch_path, table_path
+from stackframe.sources import exports
 from stackframe.sources.side_tables import read_image_times
 
 KEY = "listing_id"
@@ -230,12 +233,13 @@ def _stat_spec(names: tuple[str, ...], manager: bool) -> tuple[list, Callable[[s
     return stats, keep
 
 
-def tree_features(spark: SparkSession, data_dir: str, preset: TreePreset) -> DataFrame:
+def tree_features(spark: SparkSession, data_dir: str, preset: TreePreset, base: DataFrame | None = None) -> DataFrame:
     """A tree-model feature set, one row per current listing, missing numbers as 0 and
-    tag counts as a ``tag_counts`` map."""
-    base = _base(spark, data_dir, preset.n_folds)
-    if preset.geo:
-        base = _with_geo_clusters(spark, base)
+    tag counts as a ``tag_counts`` map. ``base`` may hold base rows with clusters that several sets share."""
+    if base is None:
+        base = _base(spark, data_dir, preset.n_folds)
+        if preset.geo:
+            base = _with_geo_clusters(spark, base)
     geo = GEO_COLUMNS if preset.geo else []
     row_numbers = list(lc.list_feature_columns()) + [c for c in lc.date_part_columns()
                                                      if preset.weekday or c != "created_dow"]
@@ -312,29 +316,107 @@ LINEAR_ROW_NUMBERS = ["num_photos", "num_features", "has_long_feature", "has_all
                       "price_per_bed", "price_per_bath", "beds_minus_baths", "rooms", "bed_ratio"]
 
 
-def linear_features_n6a(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear-model feature set: zero-filled numbers mapped through rank-gauss,
-    one-hot categories and location clusters, and tag counts, one row per current listing."""
+def linear_features(spark: SparkSession, data_dir: str, categories: list[str], shared_photo: bool) -> DataFrame:
+    """A linear-model feature set: zero-filled numbers mapped through rank-gauss, one-hot ``categories`` and
+    location clusters, and tag counts, one row per current listing."""
     base = _with_geo_clusters(spark, _base(spark, data_dir))
     specs = [("manager_id", "manager", *_stat_spec(_N6_MANAGER, True)),
              ("building_id", "bldg", *_stat_spec(_F5A_BUILDING, False))]
     stat_blocks, stats = _stat_blocks(base, specs, DEFAULT_FOLDS)
-    counts = encoders.count_encode(base.select(KEY, *LINEAR_CATEGORIES), KEY, LINEAR_CATEGORIES, COUNT_CAP)
+    counts = encoders.count_encode(base.select(KEY, *categories), KEY, categories, COUNT_CAP)
     head = base.select(KEY, "split", "label", "fold", *RAW_NUMBERS,
                        F.col(KEY).cast("double").alias("listing_id_value"), *LINEAR_ROW_NUMBERS)
-    blocks = [_shared_photo_block(base), _image_time_block(spark, data_dir), _history_block(base), *stat_blocks,
-              counts]
-    numbers = (RAW_NUMBERS + ["listing_id_value"] + LINEAR_ROW_NUMBERS + ["has_dupe_photo", "image_timestamp", *HISTORY]
-               + stats + [f"{c}_ct" for c in LINEAR_CATEGORIES])
+    blocks = [_image_time_block(spark, data_dir), _history_block(base), *stat_blocks, counts]
+    numbers = RAW_NUMBERS + ["listing_id_value"] + LINEAR_ROW_NUMBERS
+    if shared_photo:
+        blocks.append(_shared_photo_block(base))
+        numbers = [*numbers, "has_dupe_photo"]
+    numbers = numbers + ["image_timestamp", *HISTORY] + stats + [f"{c}_ct" for c in categories]
     # Rank-gauss reads the filled numbers twice (cut points, then values): materialise them.
     filled = cut_lineage(fill_zero(_assemble(head, blocks).select(KEY, "split", "label", "fold", *numbers), numbers))
     mapped = encoders.rank_gauss(filled, KEY, numbers, suffix="")
-    hot_map = _one_hot_map(base, LINEAR_CATEGORIES + GEO_COLUMNS)
+    hot_map = _one_hot_map(base, categories + GEO_COLUMNS)
     out = _assemble(filled.select(KEY, "split", "label", "fold"), [mapped, hot_map, _tag_block(base, train_only=False)])
     return out.select(KEY, "split", "label", "fold", *numbers, _empty_map_if_null("one_hot"),
                       _empty_map_if_null("tag_counts"))
 
 
+def linear_features_n6a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full linear-model set, with shared photos and the price remainder."""
+    return linear_features(spark, data_dir, LINEAR_CATEGORIES, shared_photo=True)
+
+
+N6_SHOWN = ["price", "bathrooms", "image_timestamp", "manager_h_frac", "bldg_h_frac", "manager_past_listing_ct", "manager_past_quality", "created_hour_ct"]
+
+
+def _write_n6(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the linear-model set without shared photos and the price remainder."""
+    categories = [c for c in LINEAR_CATEGORIES if c != "price_mod_100"]
+    return write_feature_set(linear_features(spark, data_dir, categories, shared_photo=False), scratch_path(spark, "features-n6"))
+
+
+def _slot(column: str) -> Column:
+    """The slot of a listing's indicator for a column, null if its value is rare."""
+    own = F.filter(F.map_keys("one_hot"), lambda name: name.startswith(f"{column}="))
+    return F.substring_index(F.get(own, F.lit(0)), "=", -1).cast("int").alias(f"{column}_slot")
+
+
+def linear_features_n6(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and indicators of the linear-model set without shared photos and the price remainder; the whole set is written with its feature map."""
+    return _write_n6(spark, data_dir).select(KEY, *N6_SHOWN, _slot("manager_id"), _slot("disp_addr_suffix"))
+
+
+def linear_price_features_n6pq4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same set beside indicators of each listing's price bucket, as one of the base models trains on."""
+    buckets = cut_lineage(price_jobs.price_quantile_features(spark, data_dir))
+    hot = encoders.one_hot_rare(buckets, KEY, ["price_quantile_bucket"], MIN_OBS).select(KEY, F.col("slot").alias("price_quantile_slot"))
+    name = F.concat(F.lit("price_quantile_bucket="), F.col("price_quantile_slot").cast("string"))
+    hot_map = F.when(F.col("price_quantile_slot").isNotNull(), F.create_map(name, F.lit(1))).otherwise(F.create_map().cast("map<string,int>"))
+    block = buckets.join(hot, KEY, "left").withColumn("price_one_hot", hot_map)
+    merged = joins.merge_blocks(_write_n6(spark, data_dir), block.select(KEY, "price_one_hot"), KEY)
+    stored = write_feature_set(merged, scratch_path(spark, "features-n6pq4"))
+    return stored.select(KEY, "price", "bathrooms", "image_timestamp", _slot("manager_id")).join(
+        block.select(KEY, "price_quantile_bucket", "price_quantile_slot"), KEY)
+
+
+def feature_names(features: DataFrame) -> DataFrame:
+    """The feature map of a set: its number columns, then the keys of each map column in order. A vocabulary may grow with the data, so it stays distributed."""
+    numbers = [f.name for f in features.schema if f.name not in (KEY, "split", "label", "fold") and not isinstance(f.dataType, T.MapType)]
+    maps = [f.name for f in features.schema if isinstance(f.dataType, T.MapType)]
+    names = features.sparkSession.createDataFrame([(0, k, name) for k, name in enumerate(numbers)], "block int, place int, name string")
+    for k, column in enumerate(maps, start=1):
+        names = names.union(features.select(F.lit(k), F.lit(0), F.explode(F.map_keys(column))).distinct())
+    return sorted_index(names, [F.col("block"), F.col("place"), F.col("name")], "ix").select(F.col("ix").cast("int").alias("ix"), "name", F.lit("q").alias("kind"))
+
+
+def write_feature_set(features: DataFrame, path: str) -> DataFrame:
+    """Write a feature set and its feature map below ``path``; return the stored set."""
+    features.write.parquet(f"{path}/features")
+    stored = features.sparkSession.read.parquet(f"{path}/features")
+    exports.write_feature_map(feature_names(stored), f"{path}/feature_map")
+    return stored
+
+
+PRESET_SETS = ("f2", "f4", "f4a", "f4b", "f4c", "f5", "f5a", "f6")
+# Features that some of the sets share, with their types.
+PRESET_SHOWN = {"disp_addr_suffix_code": "int", "manager_id_ct": "bigint", "manager_quality": "double", "manager_h_count": "bigint", "manager_h_frac": "double",
+                "manager_h_avg_price": "double", "manager_h_avg_log_price": "double", "manager_past_quality": "double", "image_timestamp": "bigint"}
+
+
+def tree_features_presets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write eight tree-model feature sets from the same base rows, each with its feature map, and return what they share side by side."""
+    base = cut_lineage(_with_geo_clusters(spark, _base(spark, data_dir)))
+    listings, parts = base.count(), []
+    for name in PRESET_SETS:
+        stored = write_feature_set(tree_features(spark, data_dir, TREE_PRESETS[name], base), scratch_path(spark, f"features-{name}"))
+        if stored.count() != listings or stored.select(KEY).distinct().count() != listings:
+            raise ValueError(f"feature set {name} has lost or added listings")
+        width = len([c for c in stored.columns if c not in (KEY, "split", "label", "fold", "tag_counts")])
+        shown = [(F.col(c) if c in stored.columns else F.lit(None)).cast(t).alias(c.removesuffix("_code")) for c, t in PRESET_SHOWN.items()]
+        parts.append(stored.select(F.lit(name).alias("feature_set"), KEY, F.lit(width).alias("n_features"), *shown))
+    return reduce(DataFrame.union, parts)
+
+
 # The first linear-model set: its numbers, and the categories it one-hot encodes.
 N1_NUMBERS = ["bathrooms", "bedrooms", "price", "log_price", "num_photos", "num_features", "log_num_features",
               "has_long_feature", "has_all_caps_feature", "num_description_words", "log_num_description_words"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,31 @@ def test_pixels_are_dropped_before_any_shuffle(spark, sf_small):
     plan = pj.extract_photo_measures(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     above, _, below = plan.partition("MapInArrow")
     assert "Exchange" in above and "Exchange" not in below and "Sort" not in below
+
+
+def test_refreshed_aggregates_change_only_their_source_once_new_measures_are_stored(spark, sf_small, tmp_path):
+    stored, scan, order = pj._measures(spark, sf_small), pj._scan(spark, sf_small), pj._order(spark, sf_small)
+    before = pj.photo_aggregates(pj.incremental_measures(stored, scan), order).toPandas().sort_values("listing_id", ignore_index=True)
+    assert set(before["source"]) == {"stored", "new"}
+
+    path = str(tmp_path / "measures")
+    stored.write.parquet(path)
+    assert pj.append_new_measures(spark, path, scan) > 0
+    assert pj.append_new_measures(spark, path, scan) == 0
+    after = pj.photo_aggregates(pj.incremental_measures(spark.read.parquet(path), scan), order).toPandas()
+    after = after.sort_values("listing_id", ignore_index=True)
+    assert set(after["source"]) == {"stored"}
+    pd.testing.assert_frame_equal(before.drop(columns="source"), after.drop(columns="source"))
+
+    shown = pj.refresh_photo_aggregates(spark, sf_small).toPandas().sort_values("listing_id", ignore_index=True)
+    pd.testing.assert_frame_equal(shown, before[list(shown.columns)])
+
+
+def test_pixels_are_never_shuffled(spark, sf_small):
+    new = pj.new_measures(pj._measures(spark, sf_small), pj._scan(spark, sf_small))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+    assert shuffles and "MapInArrow" in plan
+    below = plan[plan.index("MapInArrow"):].splitlines()
+    depth = below[1].index("+-") if "+-" in below[1] else 0
+    assert depth and not any("Exchange hash" in line for line in below[1:6])

@@ -176,3 +176,32 @@ def test_tree_set_merged_with_photo_block(spark, sf_small):
     for c in ["price", "manager_quality", "avg_img_y", "null_img_feats", "cluster_uniqueness"]:
         part = f6 if c in f6 else photo
         assert np.allclose(merged[c].astype(float), part[c].reindex(merged.index).astype(float)), c
+
+
+WIDTHS = {"f2": 22, "f4": 59, "f4a": 47, "f4b": 96, "f4c": 108, "f5": 110, "f5a": 101, "f6": 105}
+
+
+def test_presets_have_their_widths_and_every_listing(spark, sf_tiny):
+    found = recipes.tree_features_presets(spark, sf_tiny).toPandas()
+    assert found.groupby("feature_set")["n_features"].unique().map(list).to_dict() == {name: [n] for name, n in WIDTHS.items()}
+    listings = {r.listing_id for r in lj.current(spark, sf_tiny, []).collect()}
+    assert all(set(rows["listing_id"]) == listings and len(rows) == len(listings) for _, rows in found.groupby("feature_set"))
+    # A column is null in a whole set or nowhere.
+    filled = found.groupby("feature_set").apply(lambda rows: rows.notna().mean(), include_groups=False)
+    assert filled.isin([0.0, 1.0]).all().all()
+    having = {c: set(filled.index[filled[c] == 1]) for c in filled.columns}
+    assert having["manager_quality"] == set(WIDTHS) - {"f2"}
+    assert having["manager_h_frac"] == {"f5a", "f6"} and having["image_timestamp"] == {"f6"}
+    assert having["manager_h_avg_price"] == {"f4", "f4a", "f4b"}
+    assert found.loc[found["feature_set"] == "f4a", "manager_id_ct"].max() <= 10
+
+
+def test_linear_set_has_its_numbers_and_a_feature_map(spark, sf_tiny):
+    stored = recipes._write_n6(spark, sf_tiny)
+    numbers = [c for c in stored.columns if c not in ("listing_id", "split", "label", "fold", "one_hot", "tag_counts")]
+    assert len(numbers) == 106 and "has_dupe_photo" not in numbers and not any("price_mod" in c for c in numbers)
+    rows = recipes.feature_names(stored).orderBy("ix").collect()
+    names = [r.name for r in rows]
+    assert [r.ix for r in rows] == list(range(len(rows))) and len(set(names)) == len(names)
+    assert names[:106] == numbers and names[-1].startswith("tag_")
+    assert {k for r in stored.collect() for k in [*r.one_hot, *r.tag_counts]} == set(names[106:])
