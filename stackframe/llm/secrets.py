@@ -46,11 +46,14 @@ def find_spans(text: str, vocabulary, most_ratio: float = MOST_CHARS_PER_TOKEN)
     spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= LEAST_ASSIGNED_CHARS]
     spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    # Candidates and known spans are walked in order together; `reach` is how far the known spans that start before a candidate's end go.
+    known, at, reach = sorted(spans), 0, 0
     for m in CANDIDATE.finditer(text):
-        if not KNOWN_FORM.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in known):
-            if len(m[0]) < most_ratio * len(vocabulary.encode_ordinary(m[0])):
-                spans.append((m.start(), 3, m.end()))
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= m.start() and not KNOWN_FORM.fullmatch(m[0]) and len(m[0]) < most_ratio * len(vocabulary.encode_ordinary(m[0])):
+            spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
 
