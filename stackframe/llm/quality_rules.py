@@ -10,6 +10,7 @@ expression that any later job can apply or print.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from math import log2
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from stackframe.llm.text import words
 from stackframe.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 CUT_POINTS = 32
@@ -107,15 +110,22 @@ def _cut_points(rows: DataFrame) -> dict[str, list[float]]:
     return cuts
 
 
+def _bin(name: str, points: list[float]) -> Column:
+    cuts = F.lit(points) if points else F.array().cast("array<double>")
+    return F.size(F.filter(cuts, lambda cut: cut < F.col(name))).alias(name)
+
+
 def _grow(rows: DataFrame, cuts: dict[str, list[float]]) -> list[Condition]:
-    """Add the condition with the largest gain until no good document is covered or nothing is gained."""
+    """Add the condition with the largest gain until no good document is covered or nothing is gained.
+
+    ``rows`` hold bin numbers in place of values, and so do the conditions.
+    """
     rule: list[Condition] = []
     while len(rule) < MAX_CONDITIONS:
         covered = rows
         for condition in rule:
             covered = covered.where(condition.column())
-        bins = F.explode(F.array(*(F.struct(F.lit(name).alias("feature"), sum(
-            ((F.col(name) > cut).cast("int") for cut in points), F.lit(0)).alias("bin")) for name, points in cuts.items())))
+        bins = F.explode(F.array(*(F.struct(F.lit(name).alias("feature"), F.col(name).alias("bin")) for name in cuts)))
         found = _counts(covered.select("bad", bins.alias("at")).select("bad", "at.*"), ["feature", "bin"])
         total = [sum(r[k] for r in found if r.feature == next(iter(cuts))) for k in ("bad", "good")]
         if not total[0] or not total[1]:
@@ -124,14 +134,16 @@ def _grow(rows: DataFrame, cuts: dict[str, list[float]]) -> list[Condition]:
         for name, points in cuts.items():
             own = {r.bin: (r.bad, r.good) for r in found if r.feature == name}
             below = [0, 0]
-            for k, cut in enumerate(points):
+            for k in range(len(points)):
                 below = [below[j] + own.get(k, (0, 0))[j] for j in (0, 1)]
-                options.append((_gain(*below, *total), Condition(name, False, cut)))
-                options.append((_gain(total[0] - below[0], total[1] - below[1], *total), Condition(name, True, cut)))
+                options.append((_gain(*below, *total), Condition(name, False, k)))
+                options.append((_gain(total[0] - below[0], total[1] - below[1], *total), Condition(name, True, k)))
         gain, best = max(options, key=lambda o: (o[0], o[1].feature, o[1].threshold))
         if gain <= 0:
             break
         rule.append(best)
+    else:
+        log.info("quality rules: a rule has reached %d conditions", MAX_CONDITIONS)
     return rule
 
 
@@ -159,9 +171,11 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     """
     labelled = labelled.select(
         *FEATURES, F.col("bad").cast("long").alias("bad"), (F.coalesce(F.xxhash64("doc_id"), F.lit(0)) % 3 == 0).alias("held")).where("bad is not null")
+    labelled = cut_lineage(labelled)
     cuts = _cut_points(labelled)
     rules: list[list[Condition]] = []
-    left = cut_lineage(labelled.repartition(8, "held", *FEATURES))
+    # Values are compared with the cut points once: a value's bin is the number of cut points below it.
+    left = cut_lineage(labelled.select("bad", "held", *(_bin(name, points) for name, points in cuts.items())))
     while len(rules) < MAX_RULES:
         rule = _grow(left.where("not held"), cuts)
         if not rule:
@@ -169,8 +183,10 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
         rule, bad, good = _prune(left.where("held"), rule)
         if bad + good == 0 or bad < LEAST_PRECISION * (bad + good):
             break
-        rules.append(rule)
+        rules.append([Condition(c.feature, c.above, cuts[c.feature][int(c.threshold)]) for c in rule])
         left = left.where(~_all(rule))
+    else:
+        log.warning("quality rules: stopped at %d rules, more might be found", MAX_RULES)
     return rules
 
 
