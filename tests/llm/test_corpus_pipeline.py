@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from math import isclose
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from stackframe.llm import near_duplicates
 
@@ -41,3 +43,17 @@ def test_documents_without_an_own_id_are_judged_one_by_one(spark, tmp_path):
     assert found(single) == [(0, "a0"), (0, "b0"), (3, "e0"), (7, "c0"), (7, "d0")]
     clean = corpus_pipeline.keep_clean_of_benchmark(spark, single, str(tmp_path))
     assert found(clean) == [(0, "a0"), (3, "e0"), (7, "c0")]
+
+
+def test_stages_keep_columns_of_any_name(spark, sf_tiny):
+    docs = spark.read.parquet(f"{sf_tiny}/documents.parquet").withColumns({"doc_key": F.lit("mine"), "document": F.lit("too"), "kept": F.lit(None).cast("string")})
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, sf_tiny)
+        assert found.columns == docs.columns
+        assert {(r.doc_key, r.document, r.kept) for r in found.collect()} == {("mine", "too", None)}
+
+
+def test_stages_take_an_empty_table(spark, sf_tiny):
+    docs = spark.read.parquet(f"{sf_tiny}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf_tiny).collect() == []
