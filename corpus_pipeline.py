@@ -3,6 +3,10 @@
 Every stage takes a session, the documents its predecessor kept and the folder of the other
 tables, and returns a DataFrame. ``run`` applies them in turn and writes each result as Parquet
 in the shared scratch folder, so a failure costs one stage.
+
+In every stage a null text is an empty one, rows without an id are judged by their text, columns of
+any name are carried along, and an empty table stays empty. The mix repeats documents in training order; the token
+files are sorted by id again, so the shares of the sources remain in them, not that order.
 """
 
 from __future__ import annotations
@@ -19,15 +23,16 @@ SAME_PERCENT = 80
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add ``doc_key``, which tells documents apart that have no id or share one; only equal id and text give equal keys."""
-    return docs.withColumn("doc_key", F.xxhash64(F.col("doc_id"), F.col("text").cast("string")))
+    """The row as the struct ``document``, beside its id, text and ``doc_key``, which tells documents apart that have no id or
+    share one; only equal id and text give equal keys."""
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text", F.xxhash64(F.col("doc_id"), F.col("text").cast("string")).alias("doc_key"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the base checks or the learned rules reject."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     rejected = quality_rules.apply_quality_rules(_keyed(docs), labels, "doc_key").where("not kept").select("doc_key").distinct()
-    return _keyed(docs).join(rejected, "doc_key", "left_anti").select(docs.columns)
+    return _keyed(docs).join(rejected, "doc_key", "left_anti").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,14 +46,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
         groups.select(F.col("doc_id").alias("doc_key"), "component_id").distinct(), "doc_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key"))
     kept = members.groupBy("component_id").agg(first.alias("first")).select("first.doc_key")
-    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(docs.columns)
+    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select("document.*")
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
     rejected = decontamination.benchmark_overlap(docs, items).where("contaminated").select("doc_key").distinct()
-    return _keyed(docs).join(rejected, "doc_key", "left_anti").select(docs.columns)
+    return _keyed(docs).join(rejected, "doc_key", "left_anti").select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
