@@ -32,6 +32,9 @@ CHUNK_BYTES = 2_500_000
 
 _PACKED = "part int, settled boolean, doc_ids binary, text_keys binary, rows binary, places binary, hashes binary, marks binary"
 _FOUND = "doc_id long, text_key long, places array<int>"
+_ANSWERS = "part int, doc_ids binary, text_keys binary, places binary"
+#: Repeats within single tasks are sent on when this many have gathered.
+HELD_ENTRIES = 2_000_000
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -178,21 +181,49 @@ def _extend(parts: int):
     return run
 
 
-def _match_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(parts: int, found: list[tuple]) -> pa.RecordBatch:
+    """Pack repeated windows by the part that gathers their document, one row each."""
+    doc_id, key, place = (np.concatenate(column) for column in zip(*found, strict=True))
+    part = ((mix(doc_id.astype(np.uint64)) >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((place, key, doc_id, part))
+    part, columns = part[order], [c[order] for c in (doc_id, key, place)]
+    begins, _ = _groups(part)
+    packed = [[_pack(c[a:b]) for a, b in zip(begins, np.append(begins[1:], len(part)), strict=True)] for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(part[begins]), *(pa.array(c, pa.binary()) for c in packed)], ["part", "doc_ids", "text_keys", "places"])
+
+
+def _match_windows(parts: int):
     """Windows that also start in a document with a smaller id."""
-    waiting: list[tuple] = []
-    for batch in batches:
-        for r in batch.to_pylist():
-            if r["settled"]:
-                yield _places(*_entries(r))
-            else:
-                waiting.append((*_entries(r), np.frombuffer(r["hashes"], np.uint64)))
-    if waiting:
-        doc_id, key, place, hashes = (np.concatenate(column) for column in zip(*waiting, strict=True))
-        order = np.lexsort((doc_id, hashes))
-        begins, group = _groups(hashes[order])
-        hit = order[doc_id[order] > doc_id[order[begins]][group]]
-        yield _places(doc_id[hit], key[hit], place[hit])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple] = []
+        settled: list[tuple] = []
+        for batch in batches:
+            for r in batch.to_pylist():
+                if r["settled"]:
+                    settled.append(_entries(r))
+                    if sum(len(place) for *_, place in settled) > HELD_ENTRIES:
+                        yield _answer(parts, settled)
+                        settled = []
+                else:
+                    waiting.append((*_entries(r), np.frombuffer(r["hashes"], np.uint64)))
+        if waiting:
+            doc_id, key, place, hashes = (np.concatenate(column) for column in zip(*waiting, strict=True))
+            order = np.lexsort((doc_id, hashes))
+            begins, group = _groups(hashes[order])
+            hit = order[doc_id[order] > doc_id[order[begins]][group]]
+            if len(hit):
+                settled.append((doc_id[hit], key[hit], place[hit]))
+        if settled:
+            yield _answer(parts, settled)
+    return run
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All repeated windows of each text, in order. A document's windows were sent to one part."""
+    found = [tuple(_unpack(r[c]) for c in ("doc_ids", "text_keys", "places")) for batch in batches for r in batch.to_pylist()]
+    if found:
+        doc_id, key, place = (np.concatenate(column) for column in zip(*found, strict=True))
+        yield _places(doc_id, key, place.astype(np.int32))
 
 
 def merge_windows(places: np.ndarray, length: int = REPEAT_WORDS) -> list[tuple[int, int]]:
@@ -237,9 +268,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     gathered = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("hits"))
     # Both joins are outer joins of the same texts, so that Spark shuffles those once.
     windows = keyed.join(gathered, "doc_id", "left").select("doc_id", "text_key", "text", "hits").mapInArrow(_extend(parts), _PACKED)
-    repeated = windows.repartition(parts, "part").mapInArrow(_match_windows, _FOUND)
-    per_text = repeated.groupBy("doc_id", "text_key").agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("places"))
-    per_doc = per_text.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "places")).alias("found"))
+    repeated = windows.repartition(parts, "part").mapInArrow(_match_windows(parts), _ANSWERS).repartition(parts, "part").mapInArrow(_gather, _FOUND)
+    per_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "places")).alias("found"))
     joined = keyed.join(per_doc, "doc_id", "left").select("doc_id", "text", F.coalesce(
         F.get(F.filter("found", lambda f: f["text_key"] == F.col("text_key")), F.lit(0))["places"], F.array().cast("array<int>")).alias("places"))
     return joined.mapInArrow(_cut, "doc_id long, repeats array<struct<start:int,end:int>>, n_words long, n_removed long, kept_text string")
