@@ -33,7 +33,7 @@ CHUNK_BYTES = 2_500_000
 _PACKED = "part int, settled boolean, doc_ids binary, text_keys binary, rows binary, places binary, hashes binary, marks binary"
 _FOUND = "doc_id long, text_key long, places array<int>"
 _ANSWERS = "part int, doc_ids binary, text_keys binary, places binary"
-#: Repeats within single tasks are sent on when this many have gathered.
+#: Places found are sent on when this many have gathered.
 HELD_ENTRIES = 2_000_000
 
 
@@ -115,33 +115,65 @@ def _places(doc_id: np.ndarray, key: np.ndarray, place: np.ndarray) -> pa.Record
         pa.array(np.append(begins, len(doc_id)).astype(np.int32)), pa.array(place))], ["doc_id", "text_key", "places"])
 
 
-def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(parts: int, found: list[tuple]) -> pa.RecordBatch:
+    """Pack places by the part that gathers their document, one row each."""
+    doc_id, key, place = (np.concatenate(column) for column in zip(*found, strict=True))
+    part = ((mix(doc_id.astype(np.uint64)) >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((place, key, doc_id, part))
+    part, columns = part[order], [c[order] for c in (doc_id, key, place)]
+    begins, _ = _groups(part)
+    packed = [[_pack(c[a:b]) for a, b in zip(begins, np.append(begins[1:], len(part)), strict=True)] for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(part[begins]), *(pa.array(c, pa.binary()) for c in packed)], ["part", "doc_ids", "text_keys", "places"])
+
+
+class _Answers:
+    """Collects places found by one part and sends them on, packed, when enough have gathered."""
+
+    def __init__(self, parts: int):
+        self.parts, self.found, self.held = parts, [], 0
+
+    def add(self, doc_id: np.ndarray, key: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if len(place):
+            self.found.append((doc_id, key, place))
+            self.held += len(place)
+        if self.held > HELD_ENTRIES:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        if self.found:
+            yield _answer(self.parts, self.found)
+        self.found, self.held = [], 0
+
+
+def _match_blocks(parts: int):
     """Windows whose hash is a block somewhere and occurs more than once.
 
     Only hashes and marks of a part are held open; its other columns stay packed until the hits are known.
     """
-    waiting: list[dict] = []
-    for batch in batches:
-        for r in batch.to_pylist():
-            if r["settled"]:
-                yield _places(*_entries(r))
-            else:
-                waiting.append(r)
-    if not waiting:
-        return
-    hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in waiting])
-    sizes = [len(r["hashes"]) // 4 for r in waiting]
-    marks = np.concatenate([np.unpackbits(np.frombuffer(r["marks"], np.uint8))[: 2 * n].reshape(-1, 2) for r, n in zip(waiting, sizes, strict=True)])
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    counts = np.diff(np.append(begins, len(order)))
-    block, shared = (np.maximum.reduceat(marks[order, k], begins) for k in (0, 1))
-    hit = np.zeros(len(order), bool)
-    hit[order[np.repeat((block > 0) & ((counts > 1) | (shared > 0)), counts)]] = True
-    found = [tuple(column[own] for column in _entries(r)) for r, own in zip(waiting, np.split(hit, np.cumsum(sizes)[:-1]), strict=True) if own.any()]
-    if found:
-        yield _places(*(np.concatenate(column) for column in zip(*found, strict=True)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers, waiting = _Answers(parts), []
+        for batch in batches:
+            for r in batch.to_pylist():
+                if r["settled"]:
+                    yield from answers.add(*_entries(r))
+                else:
+                    waiting.append(r)
+        if waiting:
+            hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in waiting])
+            sizes = [len(r["hashes"]) // 4 for r in waiting]
+            marks = np.concatenate([np.unpackbits(np.frombuffer(r["marks"], np.uint8))[: 2 * n].reshape(-1, 2) for r, n in zip(waiting, sizes, strict=True)])
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            begins, _ = _groups(hashes)
+            counts = np.diff(np.append(begins, len(order)))
+            block, shared = (np.maximum.reduceat(marks[order, k], begins) for k in (0, 1))
+            hit = np.zeros(len(order), bool)
+            hit[order[np.repeat((block > 0) & ((counts > 1) | (shared > 0)), counts)]] = True
+            for r, own in zip(waiting, np.split(hit, np.cumsum(sizes)[:-1]), strict=True):
+                if own.any():
+                    yield from answers.add(*(column[own] for column in _entries(r)))
+        yield from answers.rest()
+    return run
 
 
 def _extend(parts: int):
@@ -181,29 +213,14 @@ def _extend(parts: int):
     return run
 
 
-def _answer(parts: int, found: list[tuple]) -> pa.RecordBatch:
-    """Pack repeated windows by the part that gathers their document, one row each."""
-    doc_id, key, place = (np.concatenate(column) for column in zip(*found, strict=True))
-    part = ((mix(doc_id.astype(np.uint64)) >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
-    order = np.lexsort((place, key, doc_id, part))
-    part, columns = part[order], [c[order] for c in (doc_id, key, place)]
-    begins, _ = _groups(part)
-    packed = [[_pack(c[a:b]) for a, b in zip(begins, np.append(begins[1:], len(part)), strict=True)] for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array(part[begins]), *(pa.array(c, pa.binary()) for c in packed)], ["part", "doc_ids", "text_keys", "places"])
-
-
 def _match_windows(parts: int):
     """Windows that also start in a document with a smaller id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
-        settled: list[tuple] = []
+        answers, waiting = _Answers(parts), []
         for batch in batches:
             for r in batch.to_pylist():
                 if r["settled"]:
-                    settled.append(_entries(r))
-                    if sum(len(place) for *_, place in settled) > HELD_ENTRIES:
-                        yield _answer(parts, settled)
-                        settled = []
+                    yield from answers.add(*_entries(r))
                 else:
                     waiting.append((*_entries(r), np.frombuffer(r["hashes"], np.uint64)))
         if waiting:
@@ -211,15 +228,13 @@ def _match_windows(parts: int):
             order = np.lexsort((doc_id, hashes))
             begins, group = _groups(hashes[order])
             hit = order[doc_id[order] > doc_id[order[begins]][group]]
-            if len(hit):
-                settled.append((doc_id[hit], key[hit], place[hit]))
-        if settled:
-            yield _answer(parts, settled)
+            yield from answers.add(doc_id[hit], key[hit], place[hit])
+        yield from answers.rest()
     return run
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All repeated windows of each text, in order. A document's windows were sent to one part."""
+    """All places found in each text, in order. Those of a document were sent to one part."""
     found = [tuple(_unpack(r[c]) for c in ("doc_ids", "text_keys", "places")) for batch in batches for r in batch.to_pylist()]
     if found:
         doc_id, key, place = (np.concatenate(column) for column in zip(*found, strict=True))
@@ -264,8 +279,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_key", F.xxhash64("text"))
     known = keyed.where("doc_id is not null")
-    hits = known.select("doc_id", "text").mapInArrow(_probe(parts), _PACKED).repartition(parts, "part").mapInArrow(_match_blocks, _FOUND)
-    gathered = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("hits"))
+    hits = known.select("doc_id", "text").mapInArrow(_probe(parts), _PACKED).repartition(parts, "part").mapInArrow(
+        _match_blocks(parts), _ANSWERS).repartition(parts, "part").mapInArrow(_gather, _FOUND)
+    # Blocks carry no text key, so this is one row per document.
+    gathered = hits.select("doc_id", F.col("places").alias("hits"))
     # Both joins are outer joins of the same texts, so that Spark shuffles those once.
     windows = keyed.join(gathered, "doc_id", "left").select("doc_id", "text_key", "text", "hits").mapInArrow(_extend(parts), _PACKED)
     repeated = windows.repartition(parts, "part").mapInArrow(_match_windows(parts), _ANSWERS).repartition(parts, "part").mapInArrow(_gather, _FOUND)
