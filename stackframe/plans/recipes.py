@@ -161,6 +161,8 @@ class TreePreset:
     weekday: bool = False
     address: bool = False
     rooms: bool = False
+    # Share of bedrooms where a listing has no rooms at all; missing unless set.
+    roomless_bed_ratio: float | None = None
     price_remainder: bool = False
     count_cap: int | None = None
     manager_stats: tuple[str, ...] = ()
@@ -186,9 +188,9 @@ _N6_MANAGER = ("fractions", "quality", "log_means", "ranges", "std", "std_log_pr
 TREE_PRESETS: dict[str, TreePreset] = {}
 TREE_PRESETS["f1"] = TreePreset()
 TREE_PRESETS["f2"] = replace(TREE_PRESETS["f1"], address=True)
-TREE_PRESETS["f3"] = replace(TREE_PRESETS["f2"], weekday=True, rooms=True, count_cap=10)
-TREE_PRESETS["f4"] = replace(TREE_PRESETS["f3"], count_cap=100_000, manager_stats=_F4_MANAGER)
-TREE_PRESETS["f4a"] = replace(TREE_PRESETS["f3"], manager_stats=("quality", "room_means"), fixed_tags=True)
+TREE_PRESETS["f3"] = replace(TREE_PRESETS["f2"], weekday=True, rooms=True, roomless_bed_ratio=lc.ZERO_DIVISOR_FILL, count_cap=10)
+TREE_PRESETS["f4"] = replace(TREE_PRESETS["f3"], roomless_bed_ratio=None, count_cap=100_000, manager_stats=_F4_MANAGER)
+TREE_PRESETS["f4a"] = replace(TREE_PRESETS["f3"], roomless_bed_ratio=None, manager_stats=("quality", "room_means"), fixed_tags=True)
 TREE_PRESETS["f4b"] = replace(TREE_PRESETS["f4"], manager_stats=_F4B, building_stats=_F4B)
 TREE_PRESETS["f4c"] = replace(TREE_PRESETS["f4b"], manager_stats=_F4C_MANAGER)
 TREE_PRESETS["f5"] = replace(TREE_PRESETS["f4c"], history=True)
@@ -251,6 +253,8 @@ def tree_features(spark: SparkSession, data_dir: str, preset: TreePreset, base:
         row_numbers.append("price_mod_100")
     head = base.select(KEY, "split", "label", "fold", *RAW_NUMBERS, F.col(KEY).cast("double").alias("listing_id_value"),
                        *row_numbers, *geo)
+    if preset.roomless_bed_ratio is not None:
+        head = head.withColumn("bed_ratio", F.when(F.col("rooms") == 0, F.lit(preset.roomless_bed_ratio)).otherwise(F.col("bed_ratio")))
     blocks, whole = [], []
     if preset.shared_photo:
         blocks.append(_shared_photo_block(base))

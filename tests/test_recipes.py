@@ -147,6 +147,13 @@ def test_f3_counts_are_capped_at_ten(spark, sf_small, early_sets):
         _same_filled(early_sets["f3"][f"{c}_ct"], alone[f"{c}_ct"])
 
 
+def test_bed_ratio_of_listings_without_rooms(early_sets):
+    f3 = early_sets["f3"]
+    roomless = f3["bed_ratio"] == 1_000_000
+    assert roomless.any() and (f3.loc[roomless, ["bedrooms", "bathrooms"]] == 0).all().all()
+    assert (early_sets["f5a4"]["bed_ratio"] <= 1).all()
+
+
 def test_f5a4_uses_four_folds(early_sets):
     f5a4 = early_sets["f5a4"]
     assert set(f5a4.loc[f5a4["split"] == "train", "fold"]) == {0, 1, 2, 3}
