@@ -101,6 +101,11 @@ def _with_geo_clusters(spark: SparkSession, base: DataFrame) -> DataFrame:
     return base
 
 
+def shared_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base rows with location clusters, for several feature sets."""
+    return cut_lineage(_with_geo_clusters(spark, _base(spark, data_dir)))
+
+
 def _shared_photo_block(base: DataFrame) -> DataFrame:
     return joins.add_shared_photo_flag(base.select(KEY, "photos")).select(KEY, "has_dupe_photo")
 
@@ -320,10 +325,10 @@ LINEAR_ROW_NUMBERS = ["num_photos", "num_features", "has_long_feature", "has_all
                       "price_per_bed", "price_per_bath", "beds_minus_baths", "rooms", "bed_ratio"]
 
 
-def linear_features(spark: SparkSession, data_dir: str, categories: list[str], shared_photo: bool) -> DataFrame:
+def linear_features(spark: SparkSession, data_dir: str, categories: list[str], shared_photo: bool, base: DataFrame | None = None) -> DataFrame:
     """A linear-model feature set: zero-filled numbers mapped through rank-gauss, one-hot ``categories`` and
-    location clusters, and tag counts, one row per current listing."""
-    base = _with_geo_clusters(spark, _base(spark, data_dir))
+    location clusters, and tag counts, one row per current listing. ``base`` is as in :func:`tree_features`."""
+    base = shared_base(spark, data_dir) if base is None else base
     specs = [("manager_id", "manager", *_stat_spec(_N6_MANAGER, True)),
              ("building_id", "bldg", *_stat_spec(_F5A_BUILDING, False))]
     stat_blocks, stats = _stat_blocks(base, specs, DEFAULT_FOLDS)
@@ -353,10 +358,12 @@ def linear_features_n6a(spark: SparkSession, data_dir: str) -> DataFrame:
 N6_SHOWN = ["price", "bathrooms", "image_timestamp", "manager_h_frac", "bldg_h_frac", "manager_past_listing_ct", "manager_past_quality", "created_hour_ct"]
 
 
+N6_CATEGORIES = [c for c in LINEAR_CATEGORIES if c != "price_mod_100"]
+
+
 def _write_n6(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the linear-model set without shared photos and the price remainder."""
-    categories = [c for c in LINEAR_CATEGORIES if c != "price_mod_100"]
-    return write_feature_set(linear_features(spark, data_dir, categories, shared_photo=False), scratch_path(spark, "features-n6"))
+    return write_feature_set(linear_features(spark, data_dir, N6_CATEGORIES, shared_photo=False), scratch_path(spark, "features-n6"))
 
 
 def _slot(column: str) -> Column:
@@ -370,13 +377,18 @@ def linear_features_n6(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_n6(spark, data_dir).select(KEY, *N6_SHOWN, _slot("manager_id"), _slot("disp_addr_suffix"))
 
 
-def linear_price_features_n6pq4(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same set beside indicators of each listing's price bucket, as one of the base models trains on."""
+def _price_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price bucket, its slot among the frequent ones, and the indicator of that slot."""
     buckets = cut_lineage(price_jobs.price_quantile_features(spark, data_dir))
     hot = encoders.one_hot_rare(buckets, KEY, ["price_quantile_bucket"], MIN_OBS).select(KEY, F.col("slot").alias("price_quantile_slot"))
     name = F.concat(F.lit("price_quantile_bucket="), F.col("price_quantile_slot").cast("string"))
     hot_map = F.when(F.col("price_quantile_slot").isNotNull(), F.create_map(name, F.lit(1))).otherwise(F.create_map().cast("map<string,int>"))
-    block = buckets.join(hot, KEY, "left").withColumn("price_one_hot", hot_map)
+    return buckets.join(hot, KEY, "left").withColumn("price_one_hot", hot_map)
+
+
+def linear_price_features_n6pq4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same set beside indicators of each listing's price bucket, as one of the base models trains on."""
+    block = _price_block(spark, data_dir)
     merged = joins.merge_blocks(_write_n6(spark, data_dir), block.select(KEY, "price_one_hot"), KEY)
     stored = write_feature_set(merged, scratch_path(spark, "features-n6pq4"))
     return stored.select(KEY, "price", "bathrooms", "image_timestamp", _slot("manager_id")).join(
@@ -409,7 +421,7 @@ PRESET_SHOWN = {"disp_addr_suffix_code": "int", "manager_id_ct": "bigint", "mana
 
 def tree_features_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write eight tree-model feature sets from the same base rows, each with its feature map, and return what they share side by side."""
-    base = cut_lineage(_with_geo_clusters(spark, _base(spark, data_dir)))
+    base = shared_base(spark, data_dir)
     listings, parts = base.count(), []
     for name in PRESET_SETS:
         stored = write_feature_set(tree_features(spark, data_dir, TREE_PRESETS[name], base), scratch_path(spark, f"features-{name}"))
@@ -465,3 +477,20 @@ def tree_photo_features_f6img1(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_photo_features_n6aimg1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear-model set merged with the photo feature block."""
     return _with_photo_block(spark, data_dir, linear_features_n6a(spark, data_dir))
+
+
+def write_base_model_features(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the five feature sets that the base models of a stack train on, each with its feature map, below ``out_dir``.
+
+    The base rows, the location clusters and the photo block are computed once for all of them.
+    """
+    base = shared_base(spark, data_dir)
+    photo = write_feature_set(photo_jobs.photo_feature_set_img1(spark, data_dir), f"{out_dir}/img1")
+    prices = _price_block(spark, data_dir).select(KEY, "price_one_hot")
+    sets = {
+        "f6a": tree_features(spark, data_dir, TREE_PRESETS["f6a"], base),
+        "f6img1": joins.merge_blocks(tree_features(spark, data_dir, TREE_PRESETS["f6"], base), photo, KEY),
+        "n6pq4": joins.merge_blocks(linear_features(spark, data_dir, N6_CATEGORIES, shared_photo=False, base=base), prices, KEY),
+        "n6aimg1": joins.merge_blocks(linear_features(spark, data_dir, LINEAR_CATEGORIES, shared_photo=True, base=base), photo, KEY),
+    }
+    return {"img1": photo} | {name: write_feature_set(features, f"{out_dir}/{name}") for name, features in sets.items()}
