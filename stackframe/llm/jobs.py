@@ -127,11 +127,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of each document and its place there, in random order, with as many documents in each shard."""
-    text = F.coalesce("text", F.lit(""))
-    docs = _read(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return sharding.deal_into_shards(docs, SHARDS).select("document.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Deal whole documents into equally many per shard, in random order, and describe each one as it lies in its shard."""
+    dealt = sharding.deal_into_shards(_read(spark, data_dir, "documents"), SHARDS)
+    text = F.coalesce("document.text", F.lit(""))
+    return dealt.select("document.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,12 @@ def numbered(rows: DataFrame, group: str, order: list[Column | str]) -> DataFram
     group. A null group is a group like any other. Rows that are equal in ``order`` follow each
     other in any order. An empty table stays empty.
     """
-    placed = stored(rows.orderBy(F.col(group).asc_nulls_first(), *order).withColumn("place", F.monotonically_increasing_id()), "numbered")
+    placed = stored(rows.orderBy(F.col(group).asc_nulls_first(), *order).withColumn("place", F.monotonically_increasing_id()), "numbered", "zstd")
     pieces = placed.groupBy(F.col(group).alias("of_group"), partition_of(F.col("place")).alias("piece")).agg(
         F.min("place").alias("first_place"), F.count("*").alias("rows"))
     whole = Window.partitionBy("of_group")
     before = F.coalesce(F.sum("rows").over(whole.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = pieces.select("of_group", "piece", (before - F.col("first_place")).alias("shift"), F.sum("rows").over(whole).alias("group_size"))
+    # Written, so that Spark knows their size and need not shuffle the rows again to join a few starts.
+    starts = stored(pieces.select("of_group", "piece", (before - F.col("first_place")).alias("shift"), F.sum("rows").over(whole).alias("group_size")), "starts")
     same = F.col(group).eqNullSafe(F.col("of_group")) & (partition_of(F.col("place")) == F.col("piece"))
     return placed.join(starts, same).withColumn("number", F.col("place") + F.col("shift")).drop("place", "of_group", "shift")

@@ -134,7 +134,7 @@ def deal_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
               if not any(kind in f.dataType.simpleString() for kind in ("map<", "variant"))]
     lot = lambda turn: F.xxhash64(F.lit(seed), F.lit(turn), *values)
     rows = stored(docs.select(F.struct("*").alias("document")).withColumn("lot", lot("first")).sortWithinPartitions("lot").select(
-        "document", F.monotonically_increasing_id().alias("place")), "shuffled-partitions")
+        "document", F.monotonically_increasing_id().alias("place")), "shuffled-partitions", "zstd")
     sizes = rows.groupBy(partition_of(F.col("place")).alias("piece")).agg(F.count("*").alias("rows"))
     # Written, so that Spark knows the matrix's size when it chooses how to join it.
     matrix = stored(communication_matrix(sizes, shards, seed), "communication-matrix")

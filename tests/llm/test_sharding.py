@@ -72,3 +72,18 @@ def test_shards_of_given_documents(spark, sf_small):
     assert {r.doc_id: r.size for r in rows} == {k: len(t.encode()) + 8 for k, t in docs.items()}
     assert len({(r.shard, r.slot) for r in rows}) == len(docs)
     assert {(r.doc_id, r.shard, r.slot) for r in jobs.document_shards(spark, sf_small).collect()} == {(r.doc_id, r.shard, r.slot) for r in rows}
+
+
+def test_documents_are_dealt_whole(spark, sf_small, monkeypatch):
+    """The job deals the documents themselves, with all their fields, not a digest of them."""
+    dealt = []
+
+    def deal(docs, *args, **kwargs):
+        dealt.append(deal_into_shards(docs, *args, **kwargs))
+        return dealt[-1]
+
+    deal_into_shards = sharding.deal_into_shards
+    monkeypatch.setattr(sharding, "deal_into_shards", deal)
+    jobs.document_shards(spark, sf_small)
+    given = spark.read.parquet(f"{sf_small}/documents.parquet")
+    assert sorted(dealt[0].select("document.*").collect(), key=lambda r: r.doc_id) == sorted(given.collect(), key=lambda r: r.doc_id)
