@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from stackframe.operators.clustering import fit_and_save, kmeans_pipeline
+from stackframe.operators.clustering import fit_and_save, kmeans_pipeline, points_to_fit
 
 
 def test_each_centre_is_the_mean_of_its_points(spark, tmp_path):
@@ -15,3 +15,10 @@ def test_each_centre_is_the_mean_of_its_points(spark, tmp_path):
         means = {r.cluster: (r.x, r.y) for r in model.transform(points).groupBy("cluster").agg(F.mean("x").alias("x"), F.mean("y").alias("y")).collect()}
         for cluster, centre in enumerate(model.stages[-1].clusterCenters()):
             assert np.allclose(centre, means[cluster], atol=1e-4)
+
+
+def test_points_in_many_parts_are_fitted_in_few(spark):
+    rows = spark.range(3_000).select("id", F.when(F.col("id") % 100 > 0, F.rand(3)).alias("x"), F.rand(4).alias("y")).repartition(60)
+    points = points_to_fit(rows, ["x", "y"])
+    assert points.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert points.columns == ["x", "y"] and points.count() == 2_970
