@@ -124,6 +124,12 @@ def test_shards_round_trip(spark, sf_small):
     assert np.allclose(back.values.astype(float), orig.values.astype(float), rtol=1e-12, equal_nan=True)
 
 
+def test_photos_are_told_apart_once_for_fitting_and_scoring(spark, sf_small):
+    scored = pj.colour_clusters(spark, sf_small)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "Aggregate" not in plan
+
+
 def test_cluster_sequences_and_img1(spark, sf_small):
     seq = pj.cluster_sequence_features(spark, sf_small).toPandas()
     ordered = pj.ordered_photos(spark, sf_small).groupBy("listing_id").count().toPandas()
