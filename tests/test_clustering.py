@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from stackframe.operators.clustering import fit_and_save, fit_clusters, kmeans_pipeline, points_to_fit
@@ -37,6 +38,14 @@ def test_centres_rest_after_few_passes_over_all_points(spark):
     assert passes < 50
 
 
+def test_centres_and_their_numbers_are_those_of_plain_iterations(spark):
+    rows = points_to_fit(spark.range(6_000).select(F.rand(3).alias("x"), F.rand(4).alias("y")), ["x", "y"])
+    pipeline = kmeans_pipeline(["x", "y"], 12, 7, True, "cluster")
+    kmeans = pipeline.getStages()[-1]
+    plain = Pipeline(stages=[*pipeline.getStages()[:-1], kmeans.copy({kmeans.maxIter: 3_000, kmeans.tol: 0.0})]).fit(rows)
+    assert np.allclose(fit_clusters(pipeline, rows).stages[-1].clusterCenters(), plain.stages[-1].clusterCenters(), atol=1e-9)
+
+
 def test_fewer_different_points_than_clusters(spark):
     rows = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (3.0, 4.0)] * 5, "x double, y double")
     centres = fit_clusters(kmeans_pipeline(["x", "y"], 8, 7, False, "cluster"), rows).stages[-1].clusterCenters()
