@@ -130,6 +130,13 @@ def test_photos_are_told_apart_once_for_fitting_and_scoring(spark, sf_small):
     assert "FileScan" not in plan and "Aggregate" not in plan
 
 
+def test_photo_block_orders_the_photos_once(spark, sf_small, monkeypatch):
+    calls, ordered = [], pj._ordered
+    monkeypatch.setattr(pj, "_ordered", lambda *a: calls.append(a) or ordered(*a))
+    pj.photo_feature_set_img1(spark, sf_small)
+    assert len(calls) == 1
+
+
 def test_cluster_sequences_and_img1(spark, sf_small):
     seq = pj.cluster_sequence_features(spark, sf_small).toPandas()
     ordered = pj.ordered_photos(spark, sf_small).groupBy("listing_id").count().toPandas()
